@@ -145,28 +145,37 @@ def geodetic_to_ecef(lat, lon, alt) -> tuple[Column, Column, Column]:
     return x, y, z
 
 
-def ecef_to_geodetic_sql(x: str, y: str, z: str) -> tuple[str, str, str]:
-    """Earth-centred metres back to WGS-84 (lat deg, lon deg, height m).
+def ecef_to_geodetic(df, x: str, y: str, z: str, lat: str = "lat", lon: str = "lon",
+                     height: str = "alt"):
+    """Add WGS-84 latitude/longitude (degrees) and height (m) of earth-centred x, y, z.
 
     Closed form (Heikkinen 1982 / Zhu 1993), exact to well below a
-    millimetre near the earth's surface.  Returned as SQL over named columns
-    so the caller can compute ``p`` once in a projection.
+    millimetre near the earth's surface.  Intermediates are named columns so
+    the optimizer evaluates each once instead of inlining a deep tree.
     """
     a, b, e2, ep2 = WGS84_A, WGS84_B, WGS84_E2, WGS84_EP2
-    p = f"sqrt({x} * {x} + {y} * {y})"
-    big_f = f"(54D * {b!r} * {b!r} * {z} * {z})"
-    g = f"({p} * {p} + {1 - e2!r} * {z} * {z} - {e2 * (a * a - b * b)!r})"
-    c = f"({e2 * e2!r} * {big_f} * {p} * {p} / ({g} * {g} * {g}))"
-    s = f"cbrt(1D + {c} + sqrt({c} * {c} + 2D * {c}))"
-    k = f"({s} + 1D + 1D / {s})"
-    big_p = f"({big_f} / (3D * {k} * {k} * {g} * {g}))"
-    q = f"sqrt(1D + 2D * {e2 * e2!r} * {big_p})"
-    r0 = (f"(-({big_p} * {e2!r} * {p}) / (1D + {q}) + sqrt({a * a / 2!r} * (1D + 1D / {q}) "
-          f"- {big_p} * {1 - e2!r} * {z} * {z} / ({q} * (1D + {q})) - {big_p} * {p} * {p} / 2D))")
-    u = f"sqrt(pow({p} - {e2!r} * {r0}, 2) + {z} * {z})"
-    v = f"sqrt(pow({p} - {e2!r} * {r0}, 2) + {1 - e2!r} * {z} * {z})"
-    z0 = f"({b * b!r} * {z} / ({a!r} * {v}))"
-    h = f"({u} * (1D - {b * b!r} / ({a!r} * {v})))"
-    lat = f"degrees(atan(({z} + {ep2!r} * {z0}) / {p}))"
-    lon = f"degrees(atan2({y}, {x}))"
-    return lat, lon, h
+    X, Y, Z = F.col(x), F.col(y), F.col(z)
+    steps = [
+        ("_g_p", F.sqrt(X * X + Y * Y)),
+        ("_g_f", 54.0 * b * b * Z * Z),
+        ("_g_g", F.col("_g_p") * F.col("_g_p") + (1 - e2) * Z * Z - e2 * (a * a - b * b)),
+        ("_g_c", e2 * e2 * F.col("_g_f") * F.col("_g_p") * F.col("_g_p")
+         / (F.col("_g_g") * F.col("_g_g") * F.col("_g_g"))),
+        ("_g_s", F.cbrt(1.0 + F.col("_g_c") + F.sqrt(F.col("_g_c") * F.col("_g_c") + 2.0 * F.col("_g_c")))),
+        ("_g_k", F.col("_g_s") + 1.0 + 1.0 / F.col("_g_s")),
+        ("_g_pp", F.col("_g_f") / (3.0 * F.col("_g_k") * F.col("_g_k") * F.col("_g_g") * F.col("_g_g"))),
+        ("_g_q", F.sqrt(1.0 + 2.0 * e2 * e2 * F.col("_g_pp"))),
+        ("_g_r0", -(F.col("_g_pp") * e2 * F.col("_g_p")) / (1.0 + F.col("_g_q"))
+         + F.sqrt(a * a / 2.0 * (1.0 + 1.0 / F.col("_g_q"))
+                  - F.col("_g_pp") * (1 - e2) * Z * Z / (F.col("_g_q") * (1.0 + F.col("_g_q")))
+                  - F.col("_g_pp") * F.col("_g_p") * F.col("_g_p") / 2.0)),
+        ("_g_u", F.sqrt(F.pow(F.col("_g_p") - e2 * F.col("_g_r0"), 2) + Z * Z)),
+        ("_g_v", F.sqrt(F.pow(F.col("_g_p") - e2 * F.col("_g_r0"), 2) + (1 - e2) * Z * Z)),
+        ("_g_z0", b * b * Z / (a * F.col("_g_v"))),
+    ]
+    for name, expr in steps:
+        df = df.withColumn(name, expr)
+    df = (df.withColumn(height, F.col("_g_u") * (1.0 - b * b / (a * F.col("_g_v"))))
+          .withColumn(lat, F.degrees(F.atan((Z + ep2 * F.col("_g_z0")) / F.col("_g_p"))))
+          .withColumn(lon, F.degrees(F.atan2(Y, X))))
+    return df.drop(*[name for name, _ in steps])
