@@ -38,6 +38,24 @@ def build_session(master: str | None = None, app_name: str = "tripwise",
     return spark
 
 
+def ship_by_value(module_name: str) -> None:
+    """Send the Python functions of ``module_name`` to executors by value.
+
+    Grouped-map and streaming-state functions run in executor Python
+    workers; pickling their module by value means the executors need only
+    NumPy and pandas, not this package, on their import path.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules[module_name]
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for lineage cuts.
 
