@@ -48,6 +48,21 @@ def kept_rows(telemetry: DataFrame) -> DataFrame:
             .drop("_prev_ts"))
 
 
+def spread_by_trip(telemetry: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash-partition rows by trip into a fixed number of partitions.
+
+    Meant for jobs whose per-trip work is CPU-bound Python on few bytes:
+    adaptive execution sizes shuffle partitions by bytes and would merge
+    such a stage into very few tasks.  Placed before :func:`kept_rows`,
+    this exchange also serves the de-duplicating window and the grouped
+    map, so the plan keeps a single shuffle.  The default count is the
+    session's ``spark.sql.shuffle.partitions``.
+    """
+    spark = telemetry.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return telemetry.repartition(max(1, n), *TRIP_KEY)
+
+
 def quarantined_rows(telemetry: DataFrame) -> DataFrame:
     """Rows that cannot belong to a trip (a key column is null)."""
     return telemetry.where(F.col("camera_id").isNull() | F.col("trip_start").isNull()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripwise.functions.geo import has_fix
 from tripwise.operators.simplify import simplify_trip
-from tripwise.operators.trips import ROW_KEY, TRIP_KEY, kept_rows
+from tripwise.operators.trips import ROW_KEY, TRIP_KEY, kept_rows, spread_by_trip
 from tripwise.sources import load
 
 DAY_SECONDS = 86400
@@ -15,7 +15,7 @@ DAY_SECONDS = 86400
 
 def track_simplify(spark: SparkSession, base_dir: str, epsilon: float = 1e-4) -> DataFrame:
     """Fixes of each trip kept by Ramer-Douglas-Peucker on (lon, lat) with ``epsilon`` degrees."""
-    fixes = kept_rows(load(spark, base_dir, "telemetry")).where(has_fix()).select(*ROW_KEY, "lon", "lat")
+    fixes = kept_rows(spread_by_trip(load(spark, base_dir, "telemetry"))).where(has_fix()).select(*ROW_KEY, "lon", "lat")
     return fixes.groupBy(*TRIP_KEY).applyInPandas(
         simplify_trip(epsilon),
         "camera_id string, trip_start timestamp, time_stamp timestamp, lon double, lat double")
