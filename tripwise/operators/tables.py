@@ -89,3 +89,15 @@ def running_totals(df: DataFrame, order: str, columns: list[str], descending: bo
     for c in columns:
         out = out.withColumn(f"cum_{c}", F.col(f"_o_{c}") + F.sum(c).over(inside))
     return out.drop("_r", "_k", *[f"_o_{c}" for c in columns])
+
+
+def right_sized(df: DataFrame, n_rows: int, row_bytes: int, target_bytes: int = 64 << 20) -> DataFrame:
+    """``df`` in about ``n_rows * row_bytes / target_bytes`` partitions.
+
+    For tables that iterative learners scan once per iteration: every
+    iteration is a job over all partitions, so partitions are sized by the
+    data (many at scale, one for a small table) rather than by the shuffle
+    setting.
+    """
+    parts = max(1, -(-n_rows * row_bytes // target_bytes))
+    return df.repartition(int(parts))

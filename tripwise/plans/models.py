@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwise.functions.geo import has_fix
-from tripwise.operators.tables import hash_split, smallest_by_hash
+from tripwise.operators.tables import hash_split, right_sized, smallest_by_hash
 from tripwise.operators.trips import ROW_KEY, kept_rows
 from tripwise.plans.policies import DEFAULT_SEED, DEFAULT_TEST_SHARE, ID, LABEL, policies, prepare_policies
 from tripwise.plans.scores import driver_score
@@ -82,7 +82,7 @@ def policy_training(spark: SparkSession, base_dir: str, test_share: float = DEFA
     assembled = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep").transform(
         prepared.withColumn("label", F.col(LABEL).cast("double")))
     split = hash_split(assembled.select(ID, "label", "features"), ID, test_share, seed)
-    return split, cols
+    return right_sized(split, split.count(), 8 * (len(cols) + 4)), cols
 
 
 def accuracy(predictions: DataFrame, col: str = "prediction") -> float:
@@ -299,53 +299,20 @@ def knn_classify(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
 
 # ------------------------------------------------------------------ boosting
 
-def adaboost(spark: SparkSession, base_dir: str, rounds: int = 300, seed: int = DEFAULT_SEED,
+def adaboost(spark: SparkSession, base_dir: str, rounds: int = 300, bins: int = 32,
              checkpoint_every: int = 10) -> DataFrame:
-    """Multi-class AdaBoost (SAMME) with decision stumps; train/test accuracy.
+    """Multi-class AdaBoost (SAMME) with decision stumps: rounds kept, train and test accuracy."""
+    from tripwise.operators.boosting import adaboost_predictions, fit_adaboost
 
-    Each round fits a weighted depth-1 tree on the distributed training
-    rows, computes the weighted error with one aggregate and re-weights the
-    rows; the weight lineage is cut with ``checkpoint`` every few rounds.
-    """
-    from tripwise.session import checkpoint_dir
-
-    checkpoint_dir(spark)
     data, _ = policy_training(spark, base_dir)
     data = data.persist()
-    classes = 2.0
-    train = data.where("part = 'train'").withColumn("w", F.lit(1.0))
-    n = train.count()
-    train = train.withColumn("w", F.lit(1.0 / n))
-    stumps, alphas = [], []
-    for r in range(rounds):
-        stump = DecisionTreeClassifier(maxDepth=1, weightCol="w", seed=seed + r).fit(train)
-        pred = stump.transform(train).withColumn("_miss", (F.col("prediction") != F.col("label")).cast("double"))
-        err = pred.agg((F.sum(F.col("w") * F.col("_miss")) / F.sum("w")).alias("e")).first()["e"]
-        err = min(max(float(err), 1e-12), 1 - 1e-12)
-        alpha = float(np.log((1 - err) / err) + np.log(classes - 1))
-        if alpha <= 0:
-            break
-        stumps.append(stump)
-        alphas.append(alpha)
-        train = pred.withColumn("w", F.col("w") * F.exp(F.lit(alpha) * F.col("_miss"))).select(
-            ID, "label", "features", "part", "w")
-        if (r + 1) % checkpoint_every == 0:
-            train = train.checkpoint(eager=True)
-
-    def ensemble(df: DataFrame) -> DataFrame:
-        score = F.lit(0.0)
-        scored = df
-        for i, (s, a) in enumerate(zip(stumps, alphas)):
-            scored = s.setPredictionCol(f"_p{i}").setRawPredictionCol(f"_r{i}").setProbabilityCol(
-                f"_q{i}").transform(scored).drop(f"_r{i}", f"_q{i}")
-            score = score + F.lit(a) * (2 * F.col(f"_p{i}") - 1)
-        return scored.withColumn("prediction", (score > 0).cast("double"))
-
-    base = data.select(ID, "label", "features", "part")
-    tr = accuracy(ensemble(base.where("part = 'train'"))) if stumps else float("nan")
-    te = accuracy(ensemble(base.where("part = 'test'"))) if stumps else float("nan")
+    stumps = fit_adaboost(data.where("part = 'train'"), rounds, bins, checkpoint_every)
+    scored = adaboost_predictions(data, stumps, [ID, "label", "part"])
+    acc = scored.groupBy("part").agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"))
+    by_part = {r["part"]: float(r["a"]) for r in acc.collect()}
     data.unpersist()
-    return spark.createDataFrame([(len(stumps), tr, te)], "rounds int, train_accuracy double, test_accuracy double")
+    return spark.createDataFrame([(len(stumps.alpha), by_part.get("train"), by_part.get("test"))],
+                                 "rounds int, train_accuracy double, test_accuracy double")
 
 
 # ------------------------------------------------------------------ PCA and sampling
@@ -440,7 +407,8 @@ def patient_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, lis
     filled = base.fillna({c: float(means[c] or 0.0) for c in COPD_NUMERIC})
     names = list(cols)
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(filled)
-    return hash_split(assembled, "patient_id", DEFAULT_TEST_SHARE, DEFAULT_SEED), names
+    split = hash_split(assembled, "patient_id", DEFAULT_TEST_SHARE, DEFAULT_SEED)
+    return right_sized(split, split.count(), 8 * (len(names) + 4)), names
 
 
 def _balanced(train: DataFrame, seed: int) -> DataFrame:
@@ -534,3 +502,20 @@ def danger_locations(spark: SparkSession, base_dir: str, places: int = 3, seed:
     unsafe = model.transform(assembled).where(F.col("prediction") == 1.0)
     return (unsafe.select(F.bround("lat", places).alias("cell_lat"), F.bround("lon", places).alias("cell_lon"))
             .groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("weight")))
+
+
+# ------------------------------------------------------------------ rotation forest
+
+def rotation_forest(spark: SparkSession, base_dir: str, n_trees: int = 20, k: int = 5,
+                    sample_share: float = 0.7, seed: int = DEFAULT_SEED, max_depth: int = 10) -> DataFrame:
+    """Rotation forest of ``n_trees`` trees on random subsets of ``k`` features,
+    strict majority vote; one row per test policy with its votes and class."""
+    from tripwise.operators.rotation import fit_rotation_forest, forest_votes
+
+    data, _ = policy_training(spark, base_dir)
+    data = data.persist()
+    train, test = data.where("part = 'train'"), data.where("part = 'test'")
+    plan, trees = fit_rotation_forest(train, ID, n_trees, k, sample_share, seed, max_depth)
+    votes = forest_votes(test, plan, trees, ID)
+    return votes.select(ID, F.col("label").cast("int").alias("target"), "votes", "trees",
+                        F.col("prediction").cast("int").alias("predicted"))
