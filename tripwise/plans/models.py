@@ -430,6 +430,9 @@ def _copd_models(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED):
     data, names = patient_features(spark, base_dir)
     data = data.persist()
     train = _balanced(data.where("part = 'train'"), seed)
+    if train.select("label").distinct().count() < 2:
+        # one class only: no classifier can be fitted or scored
+        return data, names, {}
     lr = LogisticRegression(maxIter=100)
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.0, 0.01, 0.1]).addGrid(lr.elasticNetParam, [0.0, 0.5]).build()
     tuned = CrossValidator(estimator=lr, estimatorParamMaps=grid, numFolds=3, seed=seed,
@@ -441,6 +444,8 @@ def _copd_models(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED):
 def copd_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Balanced training, tuned logistic regression and boosted trees: F1, ROC and PR areas on test."""
     data, _, models = _copd_models(spark, base_dir)
+    if not models:
+        return spark.createDataFrame([], "model string, f1 double, roc_auc double, pr_auc double")
     test = data.where("part = 'test'")
     rows = []
     for name, model in models.items():
@@ -456,6 +461,8 @@ def copd_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 def copd_important_variables(spark: SparkSession, base_dir: str, top: int = 5) -> DataFrame:
     """Variables among the top ``top`` of every COPD model (|coefficient|*std, importances)."""
     data, names, models = _copd_models(spark, base_dir)
+    if not models:
+        return spark.createDataFrame([], "variable string, lr_weight double, gbt_importance double")
     arr = data.select(vector_to_array("features").alias("a"))
     std = arr.agg(*[F.stddev(F.col("a")[i]).alias(str(i)) for i in range(len(names))]).first()
     lr = models["logistic_regression"].coefficients.toArray()
@@ -471,6 +478,8 @@ def copd_important_variables(spark: SparkSession, base_dir: str, top: int = 5) -
 def copd_what_if(spark: SparkSession, base_dir: str, variable: str = "pack_years", factor: float = 0.5) -> DataFrame:
     """Lower one variable (times ``factor``) for every patient; rows whose predicted class flips."""
     data, names, models = _copd_models(spark, base_dir)
+    if not models:
+        return spark.createDataFrame([], "patient_id bigint, variable string, before double, after double")
     idx = names.index(variable)
     model = models["logistic_regression"]
     base = model.transform(data).select("patient_id", "features", F.col("prediction").alias("before"))
