@@ -233,51 +233,18 @@ def classifier_bakeoff(spark: SparkSession, base_dir: str, seed: int = DEFAULT_S
 
 # ------------------------------------------------------------------ k nearest neighbours
 
-KNN_BROADCAST_LIMIT = 200_000
-
-
 def knn_predictions(train: DataFrame, test: DataFrame, k: int = 5) -> DataFrame:
-    """Exact k-nearest-neighbour votes (Euclidean; ties to the smaller label).
+    """Exact k-nearest-neighbour votes (Euclidean; distance ties to the
+    smaller label; vote ties to the smaller label), by the blocked search of
+    :func:`tripwise.operators.neighbours.nearest`."""
+    from tripwise.operators.neighbours import nearest
 
-    The training matrix is broadcast after a row-count check and each test
-    batch computes its distances with NumPy, keeping the k smallest, so no
-    (test, train) pair is ever materialised as a row.  Above the limit the
-    training rows are processed in broadcast blocks whose partial top-k
-    lists are merged per test row.
-    """
-    spark = train.sparkSession
-    n_train = train.count()
-    blocks = max(1, -(-n_train // KNN_BROADCAST_LIMIT))
-    keyed = train.withColumn("_blk", F.pmod(F.xxhash64(ID), F.lit(blocks)))
-    partial = None
-    for blk in range(blocks):
-        part = keyed.where(F.col("_blk") == blk).select(vector_to_array("features").alias("x"), "label").collect()
-        xs = np.array([r["x"] for r in part], dtype=float) if part else np.zeros((0, 1))
-        ys = np.array([r["label"] for r in part], dtype=float)
-        bx = spark.sparkContext.broadcast((xs, ys))
-
-        def nearest(batches, bx=bx):
-            txs, tys = bx.value
-            for pdf in batches:
-                if len(pdf) == 0 or len(tys) == 0:
-                    yield pd.DataFrame({ID: pdf[ID], "_d": [[]] * len(pdf), "_y": [[]] * len(pdf)})
-                    continue
-                x = np.vstack(pdf["x"].to_numpy())
-                d = ((x ** 2).sum(1)[:, None] - 2 * x @ txs.T + (txs ** 2).sum(1)[None, :])
-                kk = min(k, d.shape[1])
-                idx = np.argpartition(d, kk - 1, axis=1)[:, :kk]
-                yield pd.DataFrame({ID: pdf[ID], "_d": list(np.take_along_axis(d, idx, 1)),
-                                    "_y": list(tys[idx])})
-
-        found = test.select(ID, vector_to_array("features").alias("x")).mapInPandas(
-            nearest, f"{ID} bigint, _d array<double>, _y array<double>")
-        found = found.select(ID, F.explode(F.arrays_zip("_d", "_y")).alias("n")).select(
-            ID, F.col("n._d").alias("d"), F.col("n._y").alias("y"))
-        partial = found if partial is None else partial.unionByName(found)
-    ranked = partial.withColumn("_r", F.row_number().over(Window.partitionBy(ID).orderBy("d", "y")))
-    votes = ranked.where(F.col("_r") <= k).groupBy(ID, "y").agg(F.count(F.lit(1)).alias("v"))
-    best = votes.groupBy(ID).agg(F.min(F.struct(-F.col("v"), F.col("y"))).alias("b"))
-    return test.select(ID, "label").join(best.select(ID, F.col("b.y").alias("prediction")), on=ID)
+    refs = train.select(F.col(ID).alias("id"), vector_to_array("features").alias("x"), F.col("label").alias("y"))
+    queries = test.select(F.col(ID).alias("id"), vector_to_array("features").alias("x"))
+    found = nearest(queries, refs, k)
+    votes = found.groupBy("qid", "y").agg(F.count(F.lit(1)).alias("v"))
+    best = votes.groupBy("qid").agg(F.min(F.struct(-F.col("v"), F.col("y"))).alias("b"))
+    return test.select(ID, "label").join(best.select(F.col("qid").alias(ID), F.col("b.y").alias("prediction")), on=ID)
 
 
 def knn_classify(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
@@ -360,26 +327,14 @@ def smote_balance(spark: SparkSession, base_dir: str, k: int = 5, seed: int = DE
 
 
 def _minority_neighbours(arr: DataFrame, k: int) -> DataFrame:
-    """For each minority row its k nearest other minority rows (ids), exactly."""
-    spark = arr.sparkSession
-    rows = arr.collect() if arr.count() <= KNN_BROADCAST_LIMIT else None
-    if rows is None:
-        raise ValueError("minority class larger than the neighbour-search broadcast limit")
-    ids = np.array([r[ID] for r in rows])
-    xs = np.array([r["x"] for r in rows], dtype=float)
-    bx = spark.sparkContext.broadcast((ids, xs))
-
-    def nearest(batches):
-        all_ids, all_x = bx.value
-        for pdf in batches:
-            x = np.vstack(pdf["x"].to_numpy()) if len(pdf) else np.zeros((0, all_x.shape[1]))
-            d = (x ** 2).sum(1)[:, None] - 2 * x @ all_x.T + (all_x ** 2).sum(1)[None, :]
-            d[pdf[ID].to_numpy()[:, None] == all_ids[None, :]] = np.inf
-            kk = max(1, min(k, all_x.shape[0] - 1))
-            idx = np.argsort(d, axis=1, kind="stable")[:, :kk]
-            yield pd.DataFrame({ID: pdf[ID], "x": pdf["x"], "nbrs": list(all_ids[idx])})
-
-    return arr.mapInPandas(nearest, f"{ID} bigint, x array<double>, nbrs array<bigint>")
+    """For each minority row its k nearest other minority rows (ids, nearest first), exactly."""
+    from tripwise.operators.neighbours import nearest
+
+    rows = arr.select(F.col(ID).alias("id"), "x", F.lit(0.0).alias("y"))
+    found = nearest(rows.select("id", "x"), rows, max(1, k), exclude_self=True)
+    lists = found.groupBy(F.col("qid").alias(ID)).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "nid"))), lambda s: s["nid"]).alias("nbrs"))
+    return arr.join(lists, on=ID)
 
 
 # ------------------------------------------------------------------ COPD models
