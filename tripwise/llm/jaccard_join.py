@@ -13,7 +13,8 @@ to texts that share something rare with it.  Therefore
 4.  regions are cut into overlapping windows by set size, and very large ones
     again by the distance to a pivot: by the triangle inequality similar texts
     differ in it by no more than they are apart,
-5.  what remains of a region is compared text by text in tiles of bounded size.
+5.  what remains of a region is compared in tiles of bounded size, first by
+    outlines of the sets, then by the sets of the texts that are still possible.
 
 Texts close to the same pivot belong together without being compared.
 """
@@ -21,7 +22,7 @@ Texts close to the same pivot belong together without being compared.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,8 +50,13 @@ class Sizes:
     depth: int = 2
 
 
+def _outline(shingles: np.ndarray) -> bytes:
+    """How many shingles begin with each value of seven bits, 255 at most: outlines differ by no more than their sets."""
+    return np.minimum(np.bincount((shingles >> np.uint64(57)).astype(np.int64), minlength=128), 255).astype(np.uint8).tobytes()
+
+
 def _set_rows(documents: DataFrame, width: int) -> DataFrame:
-    """One row per text with the size and a 128-bit hash of its set, and rows for shingles that a partition has often."""
+    """One row per text with the size, a 128-bit hash and the outline of its set, and rows for shingles that a partition has often."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, seen = 0, []
         for batch in batches:
@@ -60,8 +66,9 @@ def _set_rows(documents: DataFrame, width: int) -> DataFrame:
                 continue
             size = np.array([len(s) for s in sets])
             hashes = [np.array([s.sum(dtype=np.uint64) if f is None else f(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for f in (None, mix)]
+            outlines = pa.array([_outline(s) for s in sets], pa.binary())
             none = pa.nulls(len(sets), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(size, pa.int64()), *map(pa.array, hashes), none, none], names)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(size, pa.int64()), *map(pa.array, hashes), none, none, outlines], [*names, "outline"])
             found, times = np.unique(np.concatenate(sets), return_counts=True)
             seen.append((found[times > 1], times[times > 1]))
         if seen:
@@ -69,10 +76,10 @@ def _set_rows(documents: DataFrame, width: int) -> DataFrame:
             times = np.bincount(at, np.concatenate([t for _, t in seen]), len(found)).astype(np.int64)
             often = times >= max(3, texts / COMMON_SHARE / 2)
             none = pa.nulls(int(often.sum()), pa.int64())
-            yield pa.RecordBatch.from_arrays([none] * 4 + [pa.array(found[often].view(np.int64)), pa.array(times[often])], names)
+            yield pa.RecordBatch.from_arrays([none] * 4 + [pa.array(found[often].view(np.int64)), pa.array(times[often]), pa.nulls(len(none), pa.binary())], [*names, "outline"])
 
     names = ["doc_id", "n", "h1", "h2", "shingle", "times"]
-    return documents.select("doc_id", "text").mapInArrow(run, ", ".join(f"{name} long" for name in names))
+    return documents.select("doc_id", "text").mapInArrow(run, ", ".join(f"{name} long" for name in names) + ", outline binary")
 
 
 def _needed(n: int, percent: int) -> int:
@@ -153,33 +160,60 @@ def _links(ids: np.ndarray, labels: np.ndarray, sets: list[np.ndarray], percent:
     return out
 
 
-def _tile_links(rows: DataFrame, percent: int) -> DataFrame:
-    """Links within each ``tile`` of ``rows`` (tile, id, label, shingles)."""
+def _by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
+    """The rows of each tile; tiles lie in one piece but may cross batches."""
+    tile, held = None, []
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["tile"] != tile and held:
+                yield tile, held
+                held = []
+            tile = row["tile"]
+            held.append(row)
+    if held:
+        yield tile, held
+
+
+def _possible(rows: DataFrame, percent: int) -> DataFrame:
+    """The ``rows`` (tile, id, label, n, outline) that may have a similar text in their tile, judging by outlines."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, held = None, []
+        out = []
+        for tile, held in _by_tile(batches):
+            if len(held) > 1:
+                outlines = np.stack([np.frombuffer(r["outline"], np.uint8) for r in held]).astype(np.int16)
+                size, labels = np.array([r["n"] for r in held]), np.array([r["label"] for r in held])
+                for k, row in enumerate(held):
+                    apart = np.abs(outlines - outlines[k]).sum(1)
+                    near = (100 + percent) * apart <= (100 - percent) * (size + size[k])
+                    near &= (labels != labels[k]) | (labels == -1)
+                    near[k] = False
+                    if near.any():
+                        out.append((tile, row["id"], row["label"]))
+            if len(out) >= 10_000:
+                yield _batch(out, ["tile", "id", "label"])
+                out = []
+        yield _batch(out, ["tile", "id", "label"])
+
+    return _together(rows.select("tile", "id", "label", "n", "outline")).mapInArrow(run, "tile long, id long, label long")
+
+
+def _together(rows: DataFrame) -> DataFrame:
+    return rows.repartition("tile").sortWithinPartitions("tile")
 
-        def done() -> list[tuple[int, int]]:
-            ids, labels, sets = zip(*held)
-            return _links(np.array(ids), np.array(labels), list(sets), percent) if len(held) > 1 else []
 
-        for batch in batches:
-            out = []
-            for key, own, label, shingles in zip(batch["tile"].to_pylist(), batch["id"].to_pylist(), batch["label"].to_pylist(), batch["shingles"]):
-                if key != tile and held:
-                    out += done()
-                    held.clear()
-                tile = key
-                held.append((own, label, np.frombuffer(shingles.as_py(), np.uint64)))
-            yield _edge_batch(out)
-        if held:
-            yield _edge_batch(done())
+def _tile_links(rows: DataFrame, percent: int) -> DataFrame:
+    """Links within each ``tile`` of ``rows`` (tile, id, label, shingles)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, held in _by_tile(batches):
+            if len(held) > 1:
+                ids, labels = (np.array([r[c] for r in held]) for c in ("id", "label"))
+                yield _batch(_links(ids, labels, [np.frombuffer(r["shingles"], np.uint64) for r in held], percent), ["a", "b"])
 
-    return rows.repartition("tile").sortWithinPartitions("tile").select("tile", "id", "label", "shingles").mapInArrow(run, "a long, b long")
+    return _together(rows.select("tile", "id", "label", "shingles")).mapInArrow(run, "a long, b long")
 
 
-def _edge_batch(edges: list[tuple[int, int]]) -> pa.RecordBatch:
-    a, b = zip(*edges) if edges else ((), ())
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+def _batch(rows: list[tuple[int, ...]], names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * len(names))], names)
 
 
 def _distances(rows: DataFrame) -> DataFrame:
@@ -198,8 +232,11 @@ def _distances(rows: DataFrame) -> DataFrame:
     return rows.select(*kept, "shingles", "pivot_shingles").mapInArrow(run, rows.select(*kept).schema.add("distance", "double"))
 
 
-def _region_links(regions: DataFrame, sets: DataFrame, percent: int, sizes: Sizes) -> DataFrame:
-    """Links between the texts of each region; ``regions`` has region, id, label (-1: none)."""
+def _region_links(regions: DataFrame, outlines: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, sizes: Sizes) -> DataFrame:
+    """Links between the texts of each region; ``regions`` has region, id, label (-1: none).
+
+    ``outlines`` has id, n, outline; ``sets_of`` gives id and shingles for a table of ids.
+    """
     links = []
     reach = (1 - percent / 100) * 1.001  # a little more, against rounding
     for depth in range(sizes.depth + 1):
@@ -216,6 +253,9 @@ def _region_links(regions: DataFrame, sets: DataFrame, percent: int, sizes: Size
         meets = F.when(single, F.array(F.lit(0).cast("long"))).otherwise(F.sequence(F.when(free, F.lit(0).cast("long")).otherwise(inner), blocks - 1))
         tiles = small.select("region", "id", "label", F.when(single, F.lit(0).cast("long")).otherwise(block).alias("block"), F.explode(meets).alias("other"))
         tiles = tiles.select(F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")).alias("tile"), "id", "label")
+        tiles = staged(_possible(tiles.join(outlines, "id"), percent), "tiles")
+        if depth == 0:
+            sets = sets_of(tiles.select("id").union(large.select("id")).distinct())
         links.append(_tile_links(tiles.join(sets, "id"), percent))
         if depth == sizes.depth or large.isEmpty():
             break
@@ -262,9 +302,11 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80, size
     near = posted.join(pivots, "shingle").select("pivot", "id", step.alias("step")).distinct()
     regions = near.select(F.explode(F.array("step", F.col("step") + 1)).alias("step"), "pivot", "id").select(F.xxhash64("pivot", "step").alias("region"), "id", F.lit(-1).cast("long").alias("label"))
     regions = staged(regions, "regions")
-    crowded = regions.groupBy("region").count().where("count > 1").select("region")
-    asked = regions.join(crowded, "region", "left_semi").select(F.col("id").alias("doc_id")).distinct()
-    sets = staged(_sets(documents.select("doc_id", "text").join(asked, "doc_id", "left_semi"), width), "sets")
+    outlines = rows.where("doc_id is not null").select(F.col("doc_id").alias("id"), "n", "outline")
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        asked = documents.select("doc_id", "text").join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
+        return staged(_sets(asked, width), "sets")
 
-    linked = connected_components(_region_links(regions, sets, percent, sizes))
+    linked = connected_components(_region_links(regions, outlines, sets_of, percent, sizes))
     return members.join(linked, "id", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
