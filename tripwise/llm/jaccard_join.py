@@ -132,8 +132,30 @@ def _sets(documents: DataFrame, width: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "id long, shingles binary")
 
 
+def _spanning(near: np.ndarray) -> list[list[tuple[int, int]]]:
+    """A tree of links for each connected part, of two rows at least, of a symmetric table of neighbours."""
+    trees, free = [], np.ones(len(near), bool)
+    for start in range(len(near)):
+        if free[start]:
+            free[start], edge, tree = False, [start], []
+            while edge:
+                at = edge.pop()
+                new = np.flatnonzero(near[at] & free)
+                free[new] = False
+                edge += new.tolist()
+                tree += [(at, int(k)) for k in new]
+            if tree:
+                trees.append(tree)
+    return trees
+
+
+def _strangers(labels: np.ndarray) -> np.ndarray:
+    """Pairs of different rows whose labels don't connect them already."""
+    return ((labels[:, None] != labels) | (labels == -1)) & ~np.eye(len(labels), dtype=bool)
+
+
 def _links(ids: np.ndarray, labels: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect the similar texts of one tile; texts with equal labels are connected already."""
+    """Links that connect the similar texts of one tile."""
     size = np.array([len(s) for s in sets])
     _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(sets)), size)
@@ -145,19 +167,8 @@ def _links(ids: np.ndarray, labels: np.ndarray, sets: list[np.ndarray], percent:
         held = np.zeros((len(sets), 8192), np.float32)
         held[row[part], column[part] - low] = 1
         both += held @ held.T
-    near = 100 * both >= percent * (size[:, None] + size - both)
-    near &= (labels[:, None] != labels) | (labels[:, None] == -1)
-    out, free = [], np.ones(len(sets), bool)
-    for start in range(len(sets)):
-        if free[start]:
-            free[start], edge = False, [start]
-            while edge:
-                at = edge.pop()
-                new = np.flatnonzero(near[at] & free)
-                free[new] = False
-                edge += new.tolist()
-                out += [(int(ids[at]), int(ids[k])) for k in new]
-    return out
+    near = (100 * both >= percent * (size[:, None] + size - both)) & _strangers(labels)
+    return [(int(ids[a]), int(ids[b])) for tree in _spanning(near) for a, b in tree]
 
 
 def _by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
@@ -175,26 +186,30 @@ def _by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict
 
 
 def _possible(rows: DataFrame, percent: int) -> DataFrame:
-    """The ``rows`` (tile, id, label, n, outline) that may have a similar text in their tile, judging by outlines."""
+    """The ``rows`` (tile, id, label, n, outline) that may have a similar text in their tile, judging by outlines.
+
+    Their new tiles are named after the texts that may be connected, so that
+    the same few texts, met in several regions, are compared once.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
-        for tile, held in _by_tile(batches):
+        for _, held in _by_tile(batches):
             if len(held) > 1:
                 outlines = np.stack([np.frombuffer(r["outline"], np.uint8) for r in held]).astype(np.int16)
-                size, labels = np.array([r["n"] for r in held]), np.array([r["label"] for r in held])
-                for k, row in enumerate(held):
-                    apart = np.abs(outlines - outlines[k]).sum(1)
-                    near = (100 + percent) * apart <= (100 - percent) * (size + size[k])
-                    near &= (labels != labels[k]) | (labels == -1)
-                    near[k] = False
-                    if near.any():
-                        out.append((tile, row["id"], row["label"]))
+                ids, size, labels = (np.array([r[c] for r in held]) for c in ("id", "n", "label"))
+                apart = np.stack([np.abs(outlines - own).sum(1) for own in outlines])
+                near = ((100 + percent) * apart <= (100 - percent) * (size[:, None] + size)) & _strangers(labels)
+                for tree in _spanning(near):
+                    at = np.array([tree[0][0], *(b for _, b in tree)])
+                    tile = int(mix(ids[at].astype(np.uint64)).sum(dtype=np.uint64).view(np.int64))
+                    out += [(tile, int(ids[k]), int(labels[k])) for k in at]
             if len(out) >= 10_000:
                 yield _batch(out, ["tile", "id", "label"])
                 out = []
         yield _batch(out, ["tile", "id", "label"])
 
-    return _together(rows.select("tile", "id", "label", "n", "outline")).mapInArrow(run, "tile long, id long, label long")
+    found = _together(rows.select("tile", "id", "label", "n", "outline")).mapInArrow(run, "tile long, id long, label long")
+    return found.distinct()
 
 
 def _together(rows: DataFrame) -> DataFrame:
