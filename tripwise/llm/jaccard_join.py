@@ -50,9 +50,25 @@ class Sizes:
     depth: int = 2
 
 
+#: Sets of this size get outlines with as many places, others with an eighth of them.
+LONG_OUTLINE = 1024
+
+
 def _outline(shingles: np.ndarray) -> bytes:
-    """How many shingles begin with each value of seven bits, 255 at most: outlines differ by no more than their sets."""
-    return np.minimum(np.bincount((shingles >> np.uint64(57)).astype(np.int64), minlength=128), 255).astype(np.uint8).tobytes()
+    """How many shingles begin with each value of their first bits: outlines differ by no more than their sets."""
+    bits = 10 if len(shingles) >= LONG_OUTLINE else 7
+    return np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint16).tobytes()
+
+
+def _apart(outlines: list[np.ndarray]) -> np.ndarray:
+    """The least number of shingles in which each two sets differ, by their outlines."""
+    short = np.stack([x if len(x) < LONG_OUTLINE else x.reshape(-1, 8).sum(1) for x in outlines]).astype(np.int32)
+    apart = np.stack([np.abs(short - own).sum(1) for own in short])
+    at = np.flatnonzero([len(x) == LONG_OUTLINE for x in outlines])
+    if len(at) > 1:
+        long = np.stack([outlines[k] for k in at]).astype(np.int32)
+        apart[np.ix_(at, at)] = np.stack([np.abs(long - own).sum(1) for own in long])
+    return apart
 
 
 def _set_rows(documents: DataFrame, width: int) -> DataFrame:
@@ -195,9 +211,8 @@ def _possible(rows: DataFrame, percent: int) -> DataFrame:
         out = []
         for _, held in _by_tile(batches):
             if len(held) > 1:
-                outlines = np.stack([np.frombuffer(r["outline"], np.uint8) for r in held]).astype(np.int16)
+                apart = _apart([np.frombuffer(r["outline"], np.uint16) for r in held])
                 ids, size, labels = (np.array([r[c] for r in held]) for c in ("id", "n", "label"))
-                apart = np.stack([np.abs(outlines - own).sum(1) for own in outlines])
                 near = ((100 + percent) * apart <= (100 - percent) * (size[:, None] + size)) & _strangers(labels)
                 for tree in _spanning(near):
                     at = np.array([tree[0][0], *(b for _, b in tree)])
