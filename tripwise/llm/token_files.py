@@ -107,5 +107,7 @@ def read(files: DataFrame, value: Callable[[np.ndarray], int] | None = None) ->
                     found = [value(tokens[s:e]) for s, e in zip(ends[a:b], ends[a + 1 : b + 1])] if value else [None] * (b - a)
                     yield pa.RecordBatch.from_arrays([pa.array(ids[a:b]), pa.array(ends[a:b] + row["base"]), pa.array(np.diff(ends[a : b + 1])), pa.array(found, pa.int64())], ["doc_id", "start", "n_tokens", "value"])
 
-    dealt = files.repartition(F.col("part"))
+    # with a number given, adaptive execution leaves the few small rows in as many tasks
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = files.repartition(tasks, "part")
     return dealt.mapInArrow(get, "doc_id long, start long, n_tokens long, value long")
