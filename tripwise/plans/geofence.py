@@ -40,11 +40,11 @@ def geofence_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def zone_inside_share(spark: SparkSession, base_dir: str, zone: str = "centre") -> DataFrame:
-    """Per trip: fixes, fixes inside the named zone, and their share."""
-    points = _fixed_rows(spark, base_dir).select(*ROW_KEY, "lat", "lon")
-    flagged = with_inside_zone_flag(points, load(spark, base_dir, "zones"), zone)
+    """Per trip: fixes, fixes inside the named zone, and their share (null for a trip without fixes)."""
+    rows = kept_rows(load(spark, base_dir, "telemetry")).select(*ROW_KEY, "lat", "lon", has_fix().alias("fix"))
+    flagged = with_inside_zone_flag(rows, load(spark, base_dir, "zones"), zone)
     return (flagged.groupBy(*TRIP_KEY)
-            .agg(F.count(F.lit(1)).alias("total"), F.count_if("inside").alias("inside"))
+            .agg(F.count_if("fix").alias("total"), F.count_if(F.col("fix") & F.col("inside")).alias("inside"))
             .withColumn("share", F.try_divide(F.col("inside"), F.col("total"))))
 
 

@@ -14,6 +14,14 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir.rstrip("/"), f"{name}.parquet")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, on any file system that Spark knows, is a folder."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(place) and store.getFileStatus(place).isDirectory()
+
+
 def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan one table with its declared schema.
 

@@ -45,7 +45,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tripwise.functions.geo import has_fix
 from tripwise.operators.geofence import DEFAULT_RADIUS_M, with_near_zones
 from tripwise.session import scratch_path, ship_by_value
-from tripwise.sources import load
+from tripwise.sources import is_folder, load
 from tripwise.streaming.feeds import table_stream
 
 ship_by_value(__name__)
@@ -192,7 +192,7 @@ def run_live_alerts(stream: DataFrame, zones: DataFrame, out_dir: str, checkpoin
 
 def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Alerts in force: per alert key the row of the highest batch, if active."""
-    if not os.path.isdir(out_dir):
+    if not is_folder(spark, out_dir):
         return spark.createDataFrame([], ALERT_SCHEMA).drop("active")
     rows = spark.read.parquet(out_dir)
     latest = Window.partitionBy(*ALERT_KEY).orderBy(F.col("batch").desc())

@@ -22,7 +22,7 @@ from tripwise.functions.messages import parsed_messages, reading_columns
 from tripwise.functions.nmea import checked_sentences, rmc_columns
 from tripwise.plans.devices import FIX_COLUMNS, SENSOR_COLUMNS, parse_fixes
 from tripwise.session import scratch_path
-from tripwise.sources import load
+from tripwise.sources import is_folder, load, table_path
 from tripwise.sources.schemas import TABLE_SCHEMAS
 
 JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -31,11 +31,12 @@ FIX_SCHEMA = ("camera_id string, fix_time timestamp, lat double, lon double, "
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of table ``name``: every new ``<name>.parquet`` file below ``base_dir``."""
-    return (spark.readStream.schema(TABLE_SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(base_dir))
+    """Stream of table ``name``: the files of its folder as they come, or its one file."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    path = table_path(base_dir, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
 def _run(writer, available_now: bool = True):
@@ -48,29 +49,31 @@ def _run(writer, available_now: bool = True):
 # ------------------------------------------------------------------ GPS sentences
 
 def run_nmea_feed(spark: SparkSession, base_dir: str, out_dir: str, checkpoint: str,
-                  dedup_horizon: str = "1 day", available_now: bool = True):
-    """Sentence log stream -> valid fixes as JSON files (exact repeats once)."""
-    lines = table_stream(spark, base_dir, "nmea_lines")
-    fixes = _stream_fixes(lines, dedup_horizon)
+                  available_now: bool = True):
+    """Sentence log stream -> valid fixes as JSON files.
+
+    Fixes may come at any time and in any order, so repeats are left to the
+    reader of the files: no state has to remember them, and no row is late.
+    """
+    fixes = _stream_fixes(table_stream(spark, base_dir, "nmea_lines"))
     writer = (fixes.writeStream.format("json").options(**JSON_TIME).option("path", out_dir)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _run(writer, available_now)
 
 
-def _stream_fixes(lines: DataFrame, dedup_horizon: str) -> DataFrame:
-    """Valid RMC fixes of a sentence stream, repeats dropped within ``dedup_horizon``."""
+def _stream_fixes(lines: DataFrame) -> DataFrame:
+    """Valid RMC fixes of a sentence stream."""
     checked = checked_sentences(lines).where(F.col("reason").isNull() & (F.col("type") == "$GPRMC"))
     rmc = checked.select("camera_id", *rmc_columns())
-    valid = rmc.where((F.col("status") == "A") & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-                      & F.col("fix_time").isNotNull()).select(*FIX_COLUMNS)
-    return valid.withWatermark("fix_time", dedup_horizon).dropDuplicatesWithinWatermark(FIX_COLUMNS)
+    return rmc.where((F.col("status") == "A") & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+                     & F.col("fix_time").isNotNull()).select(*FIX_COLUMNS)
 
 
 def nmea_feed(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Stream the sentence log into JSON fix files, then read the final result."""
+    """Stream the sentence log into JSON fix files, then read each fix once."""
     run_dir = run_dir or scratch_path(spark, "nmea-feed")
     run_nmea_feed(spark, base_dir, os.path.join(run_dir, "fixes"), os.path.join(run_dir, "checkpoint"))
-    return spark.read.schema(FIX_SCHEMA).options(**JSON_TIME).json(os.path.join(run_dir, "fixes"))
+    return spark.read.schema(FIX_SCHEMA).options(**JSON_TIME).json(os.path.join(run_dir, "fixes")).distinct()
 
 
 def parsed_fix_export(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
@@ -85,20 +88,14 @@ def parsed_fix_export(spark: SparkSession, base_dir: str, out_root: str | None =
 # ------------------------------------------------------------------ sensor messages
 
 def run_sensor_feed(spark: SparkSession, base_dir: str, table_dir: str, quarantine_dir: str,
-                    checkpoint: str, dedup_horizon: str = "1 day", available_now: bool = True):
+                    checkpoint: str, available_now: bool = True):
     """Message stream -> typed table partitioned by date, bad messages to quarantine.
 
-    Redeliveries (same topic and payload) are dropped by a state store that
-    remembers each message for ``dedup_horizon`` of arrival time; a copy
-    that arrives in a later micro-batch than the first is never written.
+    Every delivery is written with a ``message_id``; ``first_delivered``
+    reads each message once.
     """
-    msgs = table_stream(spark, base_dir, "sensor_messages")
-    parsed = parsed_messages(msgs)
-    good = (parsed.where(F.col("good")).withWatermark("received_at", dedup_horizon)
-            .dropDuplicatesWithinWatermark(["topic", "payload"])
-            .select("camera_id", "kind", "received_at", *reading_columns())
-            .select(*SENSOR_COLUMNS)
-            .withColumn("date", F.to_date("received_at")))
+    parsed = parsed_messages(table_stream(spark, base_dir, "sensor_messages"))
+    good = _delivered(parsed).withColumn("date", F.to_date("received_at"))
     bad = parsed.where(~F.col("good")).select("topic", "received_at", "payload")
     q1 = _run(good.writeStream.format("parquet").partitionBy("date").option("path", table_dir)
               .option("checkpointLocation", os.path.join(checkpoint, "table")), available_now)
@@ -107,28 +104,46 @@ def run_sensor_feed(spark: SparkSession, base_dir: str, table_dir: str, quaranti
     return q1, q2
 
 
+def _delivered(parsed: DataFrame) -> DataFrame:
+    """Typed rows of good messages; redeliveries share the ``message_id``, a digest of topic and payload."""
+    digest = F.sha2(F.concat_ws("\n", "topic", "payload"), 256).alias("message_id")
+    return (parsed.where(F.col("good"))
+            .select(digest, "camera_id", "kind", "received_at", *reading_columns())
+            .select("message_id", *SENSOR_COLUMNS))
+
+
+def first_delivered(rows: DataFrame) -> DataFrame:
+    """Each message once, as it was first received."""
+    first = rows.groupBy("message_id").agg(F.min_by(F.struct(*SENSOR_COLUMNS), "received_at").alias("r"))
+    return first.select("r.*")
+
+
+def sensor_feed(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Stream the device messages into the typed table, then read each message once."""
+    run_dir = run_dir or scratch_path(spark, "sensor-feed")
+    table = os.path.join(run_dir, "table")
+    run_sensor_feed(spark, base_dir, table, os.path.join(run_dir, "quarantine"), os.path.join(run_dir, "checkpoint"))
+    return first_delivered(spark.read.schema(f"message_id string, {_sensor_schema()}, date date").parquet(table))
+
+
 def run_device_feed_sink(spark: SparkSession, base_dir: str, out_dir: str, checkpoint: str,
                          available_now: bool = True):
-    """Republish parsed sensor rows (redeliveries once) as one JSON object per line."""
-    parsed = parsed_messages(table_stream(spark, base_dir, "sensor_messages"))
-    rows = (parsed.where(F.col("good")).withWatermark("received_at", "1 day")
-            .dropDuplicatesWithinWatermark(["topic", "payload"])
-            .select("camera_id", "kind", "received_at", *reading_columns())
-            .select(*SENSOR_COLUMNS))
-    out = rows.select(F.to_json(F.struct(*SENSOR_COLUMNS), JSON_TIME).alias("value"))
+    """Republish parsed sensor rows as one JSON object per line; redeliveries share a ``message_id``."""
+    rows = _delivered(parsed_messages(table_stream(spark, base_dir, "sensor_messages")))
+    out = rows.select(F.to_json(F.struct("message_id", *SENSOR_COLUMNS), JSON_TIME).alias("value"))
     writer = (out.writeStream.format("text").option("path", out_dir)
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
 def device_feed_sink(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Run the republishing stream and read the JSON lines back."""
+    """Run the republishing stream and read the JSON lines back, each message once."""
     run_dir = run_dir or scratch_path(spark, "device-feed")
     out = os.path.join(run_dir, "messages")
     run_device_feed_sink(spark, base_dir, out, os.path.join(run_dir, "checkpoint"))
     lines = spark.read.text(out)
-    parsed = lines.select(F.from_json("value", _sensor_schema(), JSON_TIME).alias("r")).select("r.*")
-    return parsed.select("camera_id", "kind", "received_at", "message")
+    parsed = lines.select(F.from_json("value", f"message_id string, {_sensor_schema()}", JSON_TIME).alias("r"))
+    return first_delivered(parsed.select("r.*")).select("camera_id", "kind", "received_at", "message")
 
 
 def _sensor_schema() -> str:
@@ -140,15 +155,16 @@ def _sensor_schema() -> str:
 # ------------------------------------------------------------------ firmware downloads
 
 def run_ota_progress_stream(spark: SparkSession, base_dir: str, out_dir: str, checkpoint: str,
-                            dedup_horizon: str = "1 day", available_now: bool = True):
+                            available_now: bool = True):
     """Chunk stream -> running state per (camera, file, download start), update mode.
 
+    Chunks may come late by any time, so the state of repeats is kept.
+
     Each micro-batch's changed keys are written to ``out_dir/batch=<id>``
     (overwritten if that batch runs again); the current state of a key is
     its row in the highest batch.
     """
-    chunks = (table_stream(spark, base_dir, "ota_chunks")
-              .withWatermark("chunk_time", dedup_horizon).dropDuplicatesWithinWatermark())
+    chunks = table_stream(spark, base_dir, "ota_chunks").dropDuplicates()
     state = chunks.groupBy("camera_id", "firmware_filename", "ota_start_time").agg(
         F.sum("chunk_bytes").alias("downloaded"), F.max("total_size").alias("size"),
         F.max("chunk_time").alias("last_chunk"))
