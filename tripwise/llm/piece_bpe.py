@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
@@ -135,7 +136,10 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
         for whole in batches:
             for k in range(0, len(whole), ROWS_TOGETHER):
                 batch = whole.slice(k, ROWS_TOGETHER)
-                texts = [bpe.decode(x or []) for x in batch["ids"].to_pylist()]
+                ids = batch["ids"]
+                ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+                flat = ids.flatten().to_numpy().tolist()  # far faster than lists of Arrow's values
+                texts = [bpe.decode(flat[a:b]) for a, b in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(texts, pa.string())], [*kept, "text"])
 
     return encoded.select(*kept).mapInArrow(run, encoded.select(*kept).schema.add("text", "string"))
