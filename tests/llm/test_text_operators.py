@@ -92,7 +92,9 @@ def test_pieces_equal_the_library(odd, empty):
         ids = bpe.library.encode((ODD * 2)[r["doc_id"]] or "")
         assert r["ids"] == ids + [2] and r["text"] == bpe.library.decode(ids)
     for text in filter(None, ODD):  # the own merges, without the library's check
-        assert [i for word in bpe._split(text) for i in bpe.merge("▁" + word)] == bpe.library.encode(text)
+        words = ["▁" + word for word in bpe._split(text)]
+        assert [i for word in words for i in bpe.merge(word)] == bpe.library.encode(text)
+        assert np.frombuffer(b"".join(bpe.merge_all(words)), np.int32).tolist() == bpe.library.encode(text)
     assert piece_bpe.encode(empty, model).count() == 0
 
 
