@@ -50,19 +50,22 @@ class Sizes:
     depth: int = 2
 
 
+#: More than there are steps of set sizes.
+STEPS = 1 << 20
+
 #: Sets of this size get outlines with as many places, others with an eighth of them.
 LONG_OUTLINE = 1024
 
 
 def _outline(shingles: np.ndarray) -> bytes:
-    """How many shingles begin with each value of their first bits: outlines differ by no more than their sets."""
+    """How many shingles, up to 255, begin with each value of their first bits: outlines differ by no more than their sets."""
     bits = 10 if len(shingles) >= LONG_OUTLINE else 7
-    return np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint16).tobytes()
+    return np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).clip(max=255).astype(np.uint8).tobytes()
 
 
 def _apart(outlines: list[np.ndarray]) -> np.ndarray:
     """The least number of shingles in which each two sets differ, by their outlines."""
-    short = np.stack([x if len(x) < LONG_OUTLINE else x.reshape(-1, 8).sum(1) for x in outlines]).astype(np.int32)
+    short = np.stack([x if len(x) < LONG_OUTLINE else x.reshape(-1, 8).sum(1).clip(max=255) for x in outlines]).astype(np.int32)
     apart = np.stack([np.abs(short - own).sum(1) for own in short])
     at = np.flatnonzero([len(x) == LONG_OUTLINE for x in outlines])
     if len(at) > 1:
@@ -104,7 +107,7 @@ def _needed(n: int, percent: int) -> int:
 
 
 def _postings(documents: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
-    """(shingle, doc_id): of two similar sets, at least one shingle is posted by both.
+    """(shingle, doc_id, common): of two similar sets, at least one shingle is posted by both.
 
     ``common`` holds the common shingles, the most common last.  Of equal sets
     in a partition one is posted.
@@ -115,26 +118,35 @@ def _postings(documents: DataFrame, width: int, percent: int, common: np.ndarray
         known, rank = shared.value
         met = set()
         for batch in batches:
-            shingles, owners = [np.empty(0, np.uint64)], []
+            shingles, owners, often_posted = [np.empty(0, np.uint64)], [], [np.empty(0, bool)]
             for doc_id, own in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"], width)):
                 key = (len(own), own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64))
                 if not len(own) or key in met:
                     continue
                 met.add(key)
                 some = len(own) - _needed(len(own), percent) + 1
+                rarer = len(own)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, own), len(known) - 1)
                     often = known[at] == own
                     rare = own[~often]
+                    rarer = len(rare)
                     if len(rare) < some:
                         rare = np.append(rare, own[often][np.argsort(rank[at[often]])])
                     own = rare
                 shingles.append(own[:some])
+                often_posted.append(np.arange(some) >= rarer)
                 owners.append((doc_id, some))
             ids = np.repeat(np.array([d for d, _ in owners], np.int64), [n for _, n in owners])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(ids)], ["shingle", "doc_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(ids), pa.array(np.concatenate(often_posted))], ["shingle", "doc_id", "common"])
+
+    return documents.select("doc_id", "text").mapInArrow(run, "shingle long, doc_id long, common boolean")
+
 
-    return documents.select("doc_id", "text").mapInArrow(run, "shingle long, doc_id long")
+def _around_pivots(posted: DataFrame) -> DataFrame:
+    """(pivot, id, step) for each shingle of ``posted`` (shingle, id, place) that two sets have: the most typical of them is the pivot."""
+    pivots = posted.groupBy("shingle").agg(F.max(F.struct("place", "id"))["id"].alias("pivot"), F.min("id").alias("low"), F.max("id").alias("high"))
+    return posted.join(pivots.where("low < high").select("shingle", "pivot"), "shingle").select("pivot", "id", (F.col("place") % STEPS).alias("step"))
 
 
 def _sets(documents: DataFrame, width: int) -> DataFrame:
@@ -211,7 +223,7 @@ def _possible(rows: DataFrame, percent: int) -> DataFrame:
         out = []
         for _, held in _by_tile(batches):
             if len(held) > 1:
-                apart = _apart([np.frombuffer(r["outline"], np.uint16) for r in held])
+                apart = _apart([np.frombuffer(r["outline"], np.uint8) for r in held])
                 ids, size, labels = (np.array([r[c] for r in held]) for c in ("id", "n", "label"))
                 near = ((100 + percent) * apart <= (100 - percent) * (size[:, None] + size)) & _strangers(labels)
                 for tree in _spanning(near):
@@ -320,16 +332,19 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80, size
     members = staged(texts.join(equal, ["n", "h1", "h2"], "left").select("doc_id", "n", F.coalesce("id", "doc_id").alias("id")), "members")
 
     posted = staged(_postings(documents, width, percent, common), "postings")
-    shared = posted.groupBy("shingle").count().where("count > 1").select("shingle")
-    posted = posted.join(shared, "shingle").join(members, "doc_id").select("shingle", "id", "n").distinct()
-    posted = staged(posted, "shared-postings")
+    # Rows are shuffled by shingle once, for the counts and for the join with them, so the counts name all columns.
+    # Common shingles are known to be shared; a few of them may hold most rows, so they are not brought together.
+    rare = posted.where("not common and shingle is not null and doc_id is not null").select("shingle", "doc_id").repartition("shingle")
+    shared = rare.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("shingle")
+    posted = rare.join(shared, "shingle").withColumn("common", F.lit(False)).unionByName(posted.where("common"))
+    posted = staged(posted.join(members, "doc_id").select("shingle", "id", "n", "common").distinct(), "shared-postings")
     # the original of many copies has no shingles of its own among those it posts
     typical = posted.groupBy("id").agg((F.count("*") / F.max("n")).alias("typical"))
-    posted = posted.join(typical, "id")
-    pivots = posted.groupBy("shingle").agg(F.max(F.struct("typical", "id"))["id"].alias("pivot"), F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("shingle", "pivot")
     # similar sets differ in size by no more than the threshold, so they lie in the same or in neighbouring steps
     step = F.floor(F.log("n") / max(1e-3, -math.log(percent / 100) * 1.001))
-    near = posted.join(pivots, "shingle").select("pivot", "id", step.alias("step")).distinct()
+    placed = posted.join(typical, "id").select("shingle", "id", "common", (F.floor(F.col("typical") * 1_000_000) * STEPS + step).alias("place"))
+    placed = placed.where("shingle is not null and id is not null and place is not null")
+    near = _around_pivots(placed.where("not common").drop("common").repartition("shingle")).unionByName(_around_pivots(placed.where("common").drop("common"))).distinct()
     regions = near.select(F.explode(F.array("step", F.col("step") + 1)).alias("step"), "pivot", "id").select(F.xxhash64("pivot", "step").alias("region"), "id", F.lit(-1).cast("long").alias("label"))
     regions = staged(regions, "regions")
     outlines = rows.where("doc_id is not null").select(F.col("doc_id").alias("id"), "n", "outline")
