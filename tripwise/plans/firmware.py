@@ -60,12 +60,8 @@ def url_parts(url: F.Column) -> tuple[F.Column, F.Column, F.Column]:
             F.when(n >= 2, F.element_at(parts, -2)))
 
 
-def version_decision(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per job execution, from its latest event: update, latest, older or not in progress."""
-    events = _notifications(spark, base_dir)
-    latest = events.groupBy("job_id", "camera_id").agg(
-        F.max_by(F.struct("status", "current_version", "document"),
-                 F.struct("event_time", "event_id")).alias("e"))
+def _decisions(latest: DataFrame) -> DataFrame:
+    """The update decision for each notification ``e`` (status, current_version, document) of a job execution."""
     doc = F.col("e.document")
     parses = F.json_object_keys(doc).isNotNull()
     new_version = F.when(parses, F.get_json_object(doc, "$.firmware.version").try_cast("double"))
@@ -83,3 +79,44 @@ def version_decision(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("decision", decision)
             .select("job_id", "camera_id", "status", "new_version", "current", "decision",
                     "bucket", "file", "url_job"))
+
+
+def version_decision(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per job execution, from its latest event: update, latest, older or not in progress."""
+    return _decisions(_latest_notification(_notifications(spark, base_dir)))
+
+
+def _latest_notification(events: DataFrame) -> DataFrame:
+    return events.groupBy("job_id", "camera_id").agg(
+        F.max_by(F.struct("status", "current_version", "document"),
+                 F.struct("event_time", "event_id")).alias("e"))
+
+
+def firmware_rollout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per job and device: latest status, update decision and downloads; finds successes without a complete download.
+
+    A download is complete once its chunks reach its largest stated size.
+    Jobs without notifications have no status, those without chunks no downloads.
+    """
+    key = ["job_id", "camera_id"]
+    events = load(spark, base_dir, "job_events").withColumn("status", F.upper(F.trim("status")))
+    status = _latest_notification(events).select(*key, F.col("e.status").alias("status"))
+    decision = _decisions(_latest_notification(events.where("status = 'IN_PROGRESS'"))).select(*key, "decision")
+    each = load(spark, base_dir, "ota_chunks").dropDuplicates().groupBy(*DOWNLOAD_KEY).agg(
+        F.coalesce(F.sum("chunk_bytes"), F.lit(0)).alias("bytes"), F.max("total_size").alias("size"),
+        F.max("chunk_time").alias("last_chunk"))
+    complete = F.col("bytes") >= F.col("size")
+    share = F.when(F.col("size") > 0, F.col("bytes").cast("double") / F.col("size"))
+    downloads = each.groupBy(*key).agg(
+        F.count("*").alias("downloads"), F.count_if(complete).alias("complete"),
+        F.round(F.max(share) * 100.0, 2).alias("best_percent"),
+        F.min(F.when(complete, F.col("last_chunk"))).alias("finished_at"))
+    # a union instead of outer joins keeps rows with a null in the key together
+    found = (status.unionByName(decision, allowMissingColumns=True)
+             .unionByName(downloads, allowMissingColumns=True))
+    values = [F.max(c).alias(c) for c in ("status", "decision", "best_percent", "finished_at")]
+    counts = [F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in ("downloads", "complete")]
+    out = found.groupBy(*key).agg(*values, *counts)
+    unproven = F.coalesce((F.col("status") == "SUCCEEDED") & (F.col("complete") == 0), F.lit(False))
+    return out.select(*key, "status", "decision", "downloads", "complete", "best_percent", "finished_at",
+                      unproven.alias("unproven"))

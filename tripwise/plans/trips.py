@@ -188,3 +188,53 @@ def heat_cells(spark: SparkSession, base_dir: str, places: int = 3) -> DataFrame
     rows = _kept(spark, base_dir).where(F.col("has_fix"))
     return (rows.select(F.bround("lat", places).alias("cell_lat"), F.bround("lon", places).alias("cell_lon"))
             .groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("weight")))
+
+
+# ------------------------------------------------------------------ one trip
+
+IMU_COLUMNS = ["ax", "ay", "az", "gx", "gy", "gz"]
+
+
+def sensor_readings(telemetry: DataFrame, from_row: int = 0, to_row: int | None = None) -> DataFrame:
+    """Complete readings of every trip, without its first and last row.
+
+    Rows that lack a value are left out, rows without a fix stay.  ``from_row``
+    (included) and ``to_row`` (not included) keep a slice of what remains of
+    each trip, counted from 0.
+    """
+    order = trip_window()
+    inner = (kept_rows(telemetry)
+             .withColumn("_inner", F.lag("time_stamp").over(order).isNotNull() & F.lead("time_stamp").over(order).isNotNull())
+             .where("_inner"))
+    readings = inner.select(*ROW_KEY, "speed", "heading", "lat", "lon", *[first_sample(c).alias(c) for c in IMU_COLUMNS]).dropna()
+    if from_row or to_row is not None:
+        place = F.row_number().over(order) - 1
+        inside = F.col("_place") >= from_row
+        inside = inside if to_row is None else inside & (F.col("_place") < to_row)
+        readings = readings.withColumn("_place", place).where(inside).drop("_place")
+    return readings
+
+
+def one_trip_readings(spark: SparkSession, base_dir: str, camera_id: str | None = None,
+                      trip_start: _dt.datetime | None = None, from_row: int = 0, to_row: int | None = None) -> DataFrame:
+    """One trip's readings in time order, ready for reckoning or filtering.
+
+    Camera and start reach the scan as filters.  Without them the trip that
+    starts last is taken, within what the given one allows; a start without a
+    time zone is UTC.  An unknown trip gives no rows.
+    """
+    rows = _telemetry(spark, base_dir).where("time_stamp is not null")
+    if camera_id is not None:
+        rows = rows.where(F.col("camera_id") == camera_id)
+    if trip_start is not None:
+        aware = trip_start if trip_start.tzinfo else trip_start.replace(tzinfo=_dt.timezone.utc)
+        micros = (aware - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)) // _dt.timedelta(microseconds=1)
+        rows = rows.where(F.col("trip_start") == F.timestamp_micros(F.lit(micros)))
+    if camera_id is None or trip_start is None:
+        last = (rows.where("camera_id is not null and trip_start is not null")
+                .orderBy(F.desc("trip_start"), "camera_id").select("camera_id", F.unix_micros("trip_start")).first())
+        if last is None:
+            rows = rows.limit(0)
+        else:
+            rows = rows.where((F.col("camera_id") == last[0]) & (F.col("trip_start") == F.timestamp_micros(F.lit(last[1]))))
+    return sensor_readings(rows, from_row, to_row).orderBy("time_stamp").drop(*TRIP_KEY)

@@ -88,7 +88,7 @@ TABLE_SCHEMAS = {
     "job_events": JOB_EVENTS,
     "ota_chunks": OTA_CHUNKS,
     "patients": PATIENTS,
-    "news_pages": NEWS_PAGES,
+    "news_pages": NEWS_PAGES, "article_pages": NEWS_PAGES,
     "lexicon": LEXICON,
     "zones": ZONES,
     "road_segments": ROAD_SEGMENTS,
