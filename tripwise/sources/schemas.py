@@ -81,7 +81,7 @@ SENSOR_PAYLOAD_NUMBERS = ["gx", "gy", "gz", "ax", "ay", "az", "mx", "my", "mz",
                           "pressure", "temperature", "humidity"]
 
 TABLE_SCHEMAS = {
-    "telemetry": TELEMETRY,
+    "telemetry": TELEMETRY, "late_telemetry": TELEMETRY,
     "devices": DEVICES,
     "sensor_messages": SENSOR_MESSAGES,
     "nmea_lines": NMEA_LINES,
