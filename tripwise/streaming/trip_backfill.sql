@@ -1,10 +1,10 @@
 -- Rows and fixes of each trip that got late rows, without and with them.
 WITH every AS (
     SELECT camera_id, trip_start, time_stamp, received_at, false AS late,
-           coalesce(NOT (lat = 0 AND lon = 0), false) AS fix FROM telemetry
+           (lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0)) AS fix FROM telemetry
     UNION ALL
     SELECT camera_id, trip_start, time_stamp, received_at, true,
-           coalesce(NOT (lat = 0 AND lon = 0), false) FROM late_telemetry
+           (lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0)) FROM late_telemetry
 ),
 known AS (
     SELECT * FROM every WHERE camera_id IS NOT NULL AND trip_start IS NOT NULL AND time_stamp IS NOT NULL
