@@ -158,6 +158,31 @@ def test_secrets_and_masks(spark, odd, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_private_keys_are_found_whole(spark):
+    # made up for the test: no real keys
+    begin, end, lines = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", ["MIIE+/" + "Qx7" * 19, "Zk" * 32, "aB3="]
+    body = "\n".join(lines)
+    keys = [
+        f"{begin}\n{body}\n{end}",
+        f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n{body}\n{end}",
+        "\\n".join([begin, *lines, end]),
+        f"{begin}\r\n" + "\r\n".join(lines),
+        f"{begin}\nProc-Type: 4,ENCRYPTED\n\n{body}",
+        f"{begin} {lines[0]} {lines[1]}",
+        "\\n".join([begin, *lines]),
+        begin,
+        f"{begin}\n" + f"{lines[1]}\n" * 40_000 + end,
+    ]
+    texts = [f"é before {key}{after}" for key in keys for after in ("", "\nand after it", f"\nthen {keys[0]} - end")]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secret_scan.find_secrets(df)
+    for r in found.collect():
+        whole = [texts[r["doc_id"]][s["start"] : s["end"]] for s in r["secrets"] if s["kind"] == "private_key"]
+        assert whole == [keys[r["doc_id"] // 3]] + keys[:1] * (r["doc_id"] % 3 == 2)
+    masked = {r["doc_id"]: r["text"] for r in secret_scan.redact(found).collect()}
+    assert [masked[k] for k in range(len(texts))] == ["é before [SECRET]", "é before [SECRET]\nand after it", "é before [SECRET]\nthen [SECRET] - end"] * len(keys)
+
+
 def test_every_match_has_the_trigrams_of_its_rule():
     assert secret_scan.trigram_query("[0-9a-f]{24,}") == []
     assert secret_scan.trigram_query("(abcd|xy?z1)+.efg") == [frozenset({"abc", "bcd", "efg"}), frozenset({"xyz", "yz1", "efg"}), frozenset({"xz1", "efg"})]

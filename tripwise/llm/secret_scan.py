@@ -28,12 +28,21 @@ class Rule:
     least: int = 1
 
 
+#: A private key from its first line to its last; without a last line, what follows is the key as far as it looks like one:
+#: the headers of encrypted keys, long runs of base64 signs, and lines of nothing else.  Line breaks may be written as two signs, \n.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:[ \t\r\n]|\\[rn])++(?:(?:Proc-Type|DEK-Info): [^\r\n\\]*+|[A-Za-z0-9+/]{40,}+=*+)"
+    r"|(?:[ \t\r]|\\r)*+(?:\n|\\n)(?:[ \t\r\n]|\\[rn])*+[A-Za-z0-9+/]++=*+(?=[ \t]*+(?:[\r\n\\]|$)))*+)"
+)
+
 #: The order of the rules settles ties between spans with the same start.
 RULES = [
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", group=2, least=6),
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 ]
