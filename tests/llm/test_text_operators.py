@@ -216,3 +216,22 @@ def test_later_passages_go(spark, odd, empty):
     assert found == {0: (texts[0], 0), 1: ("x\ny", 4), 2: (texts[2], 0), 3: ("q", 1), 4: ("a\nb", 0), 5: (None, 0), 6: ("r", 4)}
     assert line_dedup.remove_repeated_passages(odd).count() == 2 * len(ODD)
     assert line_dedup.remove_repeated_passages(empty).count() == 0
+
+
+def test_later_runs_of_words_go_from_long_lines(spark):
+    rng = random.Random(4)
+    new = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    line = lambda words: "".join(w + rng.choice([" ", "  ", "\t"]) for w in words)
+    words = spark.range(2000).select(F.concat(F.lit("u"), "id").alias("w"), (F.xxhash64("w").bitwiseAND(F.lit(7)) == 0).alias("marked"))
+    unmarked = [r["w"] for r in words.where("not marked").collect()]
+    texts, expected = [], []
+    for n in (49, 50, 51, 130):
+        for before, after in ((0, 7), (7, 0), (30, 60), (0, 0)):
+            for run in (new(n), [unmarked.pop() for _ in range(n)]):
+                b, c = line(new(before)), line(new(after))
+                texts += [line(new(9) + run + new(9)), f"first\n  {b}{line(run)}{c}\nlast"]
+                cut = f"first\n  {(b + c).rstrip()}\nlast" if before or after else "first\nlast"
+                expected += [(texts[-2], 0), (texts[-1], 0) if n < 50 else (cut, int(not before and not after))]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.remove_repeated_passages(df).collect()}
+    assert [found[k] for k in range(len(texts))] == expected

@@ -1,13 +1,21 @@
-"""Remove passages that repeat across documents, by overlapping windows of lines.
+"""Remove passages that repeat across documents, by overlapping windows of lines and of words.
 
 A window starts at each line that has a word and takes three such lines, or
 fewer once they hold fifty words: a long line is a passage of its own.  The
 first occurrence of a window in the whole table, by document and line, stays.
 Later ones mark the lines they cover, and the merged marks are removed.
+
+In the long lines that stay, every run of fifty words is a window, too, and
+only the words of later occurrences go.  Few runs can repeat: two equal ones
+hold the same marked words, since the word itself decides whether it is marked,
+so only runs around a marked word whose next words occur twice are compared.
+Where marked words are too far apart, all words count as marked.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +23,18 @@ from tripwise.llm.common import staged
 
 WINDOW_LINES = 3
 LONG_WORDS = 50
+#: Words that are looked up from a marked word on, itself included, and the places in a run where they can begin.
+PROBE_WORDS = 16
+PROBE_PLACES = LONG_WORDS - PROBE_WORDS + 1
 
 _BLANK = " \t\n\u000b\f\r"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` needs it for each element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _windows(documents: DataFrame) -> DataFrame:
     """One row per window: doc_id, from_line, to_line and a 128-bit hash of the trimmed lines."""
     trimmed = F.transform(F.split("text", "\n"), lambda line, k: F.struct(k.alias("at"), F.btrim(line, F.lit(_BLANK)).alias("line")))
@@ -38,25 +54,104 @@ def _windows(documents: DataFrame) -> DataFrame:
     return found.select("doc_id", "w.*")
 
 
+def _words(line: Column) -> Column:
+    return F.split(F.btrim(line, F.lit(_BLANK)), f"[{_BLANK}]+")
+
+
+def _probes(documents: DataFrame) -> DataFrame:
+    """doc_id, line, word and a hash of the next words for each marked word of the long lines."""
+    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.length("text") >= 2 * LONG_WORDS - 1)
+
+    def probes(words: Column) -> Column:
+        last = F.size(words) - PROBE_WORDS
+        marked = F.array_compact(F.transform(words, lambda w, k: F.when((F.xxhash64(w).bitwiseAND(F.lit(7)) == 0) & (k <= last), k)))
+
+        def filled(edges: Column) -> Column:
+            following = lambda k: F.get(edges, k + 1)
+            return F.flatten(F.transform(edges, lambda a, k: F.when(following(k) - a > PROBE_PLACES, F.sequence(a, following(k) - 1)).otherwise(F.array(a))))
+
+        places = F.filter(_bound(F.concat(F.array(F.lit(-1)), marked, F.array(last + 1)), filled), lambda k: (k >= 0) & (k <= last))
+        found = F.transform(places, lambda k: F.struct(k.alias("word"), F.xxhash64(F.slice(words, k + 1, PROBE_WORDS)).alias("probe")))
+        return F.when(F.size(words) >= LONG_WORDS, found)
+
+    found = lines.select("doc_id", "line", F.explode(_bound(_words(F.col("text")), probes)).alias("p"))
+    return found.select("doc_id", "line", "p.*")
+
+
+def _runs(documents: DataFrame, covered: DataFrame) -> DataFrame:
+    """doc_id, line, word and a 128-bit hash of each run of words that may repeat, outside the ``covered`` lines."""
+    probes = staged(_probes(documents), "word-probes")
+    twice = probes.groupBy("probe").agg(F.count("*").alias("times")).where("times > 1").select("probe")
+    asked = probes.join(twice, "probe").groupBy("doc_id", "line").agg(F.sort_array(F.collect_list("word")).alias("words"))
+    asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("line", "words")).alias("asked")).join(covered, "doc_id", "left")
+    asked = asked.select("doc_id", F.filter("asked", lambda x: ~F.coalesce(F.array_contains("_covered", x["line"]), F.lit(False))).alias("asked"))
+    asked = staged(asked.where(F.size("asked") > 0), "shared-probes")
+
+    with_text = lambda lines: F.transform("asked", lambda x: F.struct(x["line"].alias("line"), x["words"].alias("near"), F.get(lines, x["line"]).alias("text")))
+    lines = documents.select("doc_id", "text").join(asked, "doc_id").select("doc_id", F.explode(_bound(F.split("text", "\n"), with_text)).alias("x")).select("doc_id", "x.*")
+
+    def runs(words: Column) -> Column:
+        def starts(at: Column, k: Column) -> Column:
+            low = F.greatest(F.lit(0), at - PROBE_PLACES + 1, F.get("near", k - 1) + 1)
+            high = F.least(at, F.size(words) - LONG_WORDS)
+            return F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+
+        def hashed(k: Column) -> Column:
+            return _bound(F.slice(words, k + 1, LONG_WORDS), lambda run: F.struct(k.alias("word"), F.xxhash64(run).alias("h1"), F.xxhash64(F.lit("second"), run).alias("h2")))
+
+        return F.transform(F.flatten(F.transform("near", starts)), hashed)
+
+    return lines.select("doc_id", "line", F.explode(_bound(_words(F.col("text")), runs)).alias("r")).select("doc_id", "line", "r.*")
+
+
+def _later(windows: DataFrame, *place: str) -> DataFrame:
+    """The ``windows`` (h1, h2 and the columns of their ``place``) that are not the first with their hash."""
+    first = windows.groupBy("h1", "h2").agg(F.min(F.struct(*place)).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
+    return windows.join(first, ["h1", "h2"]).where(F.struct(*place) > F.col("first"))
+
+
+def _without(line: Column, starts: Column) -> Column:
+    """``line`` without the runs of words at the sorted ``starts``; null if no word is left."""
+    begins = F.filter(starts, lambda s, k: F.coalesce(s - F.get(starts, k - 1) > LONG_WORDS, F.lit(True)))
+    ends = F.transform(F.filter(starts, lambda s, k: F.coalesce(F.get(starts, k + 1) - s > LONG_WORDS, F.lit(True))), lambda s: s + LONG_WORDS)
+
+    def left(words: Column) -> Column:
+        parts = F.zip_with(F.concat(F.array(F.lit(0)), ends), F.concat(begins, F.array(F.size(words))), lambda a, b: F.array_join(F.slice(words, a + 1, b - a), ""))
+        return F.rtrim(F.array_join(parts, ""), F.lit(_BLANK))
+
+    indent = F.regexp_extract(line, f"^[{_BLANK}]*", 0)
+    # each word with the blanks behind it
+    text = _bound(F.split(F.ltrim(line, F.lit(_BLANK)), f"(?<=[{_BLANK}])(?=[^{_BLANK}])"), left)
+    return F.when(text != "", F.concat(indent, text))
+
+
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """``documents`` (doc_id unique, text, any others) without later occurrences of repeated passages.
 
-    Adds ``n_lines`` and ``n_removed`` lines.  Texts without a repeated
-    passage stay as they are, null included; a text that is all repeated
-    becomes empty.
+    Adds ``n_lines`` and ``n_removed`` lines; a line that loses only some of
+    its words is not counted as removed.  Texts without a repeated passage stay
+    as they are, null included; a text that is all repeated becomes empty.
     """
     others = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
     documents = documents.select(*others)
-    windows = staged(_windows(documents), "line-windows")
-    first = windows.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "from_line")).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
-    later = windows.join(first, ["h1", "h2"]).where(F.struct("doc_id", "from_line") > F.col("first"))
+    later = _later(staged(_windows(documents), "line-windows"), "doc_id", "from_line")
     covered = later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("from_line", "to_line")))).alias("_covered"))
-    joined = documents.join(covered, "doc_id", "left").withColumn("_lines", F.split("text", "\n"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_covered"))
-    text = F.array_join(F.transform(kept, lambda k: F.get("_lines", k)), "\n")
+    covered = staged(covered, "covered-lines")
+    runs = _later(staged(_runs(documents, covered), "word-runs"), "doc_id", "line", "word")
+    cut = runs.groupBy("doc_id", "line").agg(F.sort_array(F.collect_list("word")).alias("starts"))
+    cut = cut.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("line", "starts"))).alias("_cut"))
+    joined = documents.join(covered.join(cut, "doc_id", "full"), "doc_id", "left").withColumn("_lines", F.split("text", "\n"))
+
+    def left(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce("_covered", F.array().cast("array<int>")))
+        shortened = lambda line, starts: F.when(starts.isNull(), line).otherwise(_without(line, starts))
+        return F.array_compact(F.transform(kept, lambda k: shortened(F.get(lines, k), F.try_element_at("_cut", k))))
+
+    touched = F.col("_covered").isNotNull() | F.col("_cut").isNotNull()
+    joined = joined.withColumn("_left", F.when(touched, _bound(F.col("_lines"), left)))
     out = joined.withColumns({
-        "text": F.when(F.col("_covered").isNull(), F.col("text")).otherwise(text),
+        "text": F.when(F.col("_left").isNull(), F.col("text")).otherwise(F.array_join("_left", "\n")),
         "n_lines": F.coalesce(F.when(F.col("text") != "", F.size("_lines")), F.lit(0)).cast("long"),
-        "n_removed": F.coalesce(F.size("_covered"), F.lit(0)).cast("long"),
+        "n_removed": F.coalesce(F.when(F.col("_left").isNotNull(), F.size("_lines") - F.size("_left")), F.lit(0)).cast("long"),
     })
-    return out.select(*others, "n_lines", F.greatest("n_removed", F.lit(0)).alias("n_removed"))
+    return out.select(*others, "n_lines", "n_removed")
