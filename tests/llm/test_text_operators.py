@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripwise.llm import jaccard_join, line_dedup, line_rules, packing, piece_bpe, secret_scan, token_files, top_k
+from tripwise.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " ", "\n\n", "a", "A a\tb", "tie tie tie tie", "é ü 日本語 😀 x", "x  y \n z", "▁ a▁b", "<|endoftext|> </s>", "q" * 3000, "one two three four five six " * 900]
@@ -140,6 +141,20 @@ def test_similar_groups_equal_all_pairs(spark, sizes):
     assert found == similar(texts, 4, 85)
 
 
+def test_dense_groups_joined_by_one_pair(spark):
+    """Texts that are near different pivots are compared, too, after a second division of their region."""
+    texts = {}
+    for family in range(8):
+        for at in [*range(11), *range(21, 32)]:  # similar up to a distance of 11, so only 10 and 21 join the two groups
+            texts[len(texts)] = " ".join(f"f{family}w{k}" for k in range(at, at + 100))
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    outlines = jaccard_join._set_rows(df, 1).where("doc_id is not null").select(F.col("doc_id").alias("id"), "n", "outline")
+    regions = df.select(F.floor(F.col("doc_id") / 22).alias("region"), F.col("doc_id").alias("id"), F.lit(-1).cast("long").alias("label"))
+    links = jaccard_join._region_links(regions, outlines, lambda ids: jaccard_join._sets(df, 1), 80, jaccard_join.Sizes(tile=4, region=8, depth=2))
+    found = {r["id"]: r["component"] for r in connected_components(links).collect()}
+    assert found == {k: k - k % 22 for k in texts}
+
+
 def test_similar_groups_of_nothing(empty):
     assert jaccard_join.similar_groups(empty).count() == 0
 

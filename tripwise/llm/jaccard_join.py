@@ -283,16 +283,26 @@ def _region_links(regions: DataFrame, outlines: DataFrame, sets_of: Callable[[Da
     reach = (1 - percent / 100) * 1.001  # a little more, against rounding
     for depth in range(sizes.depth + 1):
         count = regions.groupBy("region").agg(F.count("*").alias("size"), F.sum((F.col("label") == -1).cast("long")).alias("outer"), F.max(F.struct(F.col("label") == -1, F.xxhash64("id"), "id"))["id"].alias("pivot"))
-        counted = staged(regions.join(count.where("size > 1 and outer > 0"), "region"), "regions")
+        labelled = F.array().cast("array<struct<label:long,n:long>>")
+        if depth:
+            each = regions.where("label != -1").groupBy("region", "label").agg(F.count("*").alias("n"))
+            count = count.join(each.groupBy("region").agg(F.collect_list(F.struct("label", "n")).alias("labelled")), "region", "left")
+            labelled = F.coalesce("labelled", labelled)
+        count = count.withColumn("labelled", labelled).where("size > 1 and (outer > 0 or size(labelled) > 1)")
+        counted = staged(regions.join(count, "region"), "regions")
         large = counted.where(F.col("size") > sizes.region) if depth < sizes.depth else counted.limit(0)
         small = counted.where(F.col("size") <= sizes.region) if depth < sizes.depth else counted
-        # blocks of labelled texts come first; they meet the blocks of the others, but not each other
-        inner = F.ceil((F.col("size") - F.col("outer")) / sizes.tile)
+        # each label has blocks of its own, before those of the other texts; they meet all blocks but those of the same label
+        in_blocks = lambda groups: F.aggregate(groups, F.lit(0).cast("long"), lambda n, g: n + F.ceil(g["n"] / sizes.tile))
+        inner = in_blocks(F.col("labelled"))
         blocks = inner + F.ceil(F.col("outer") / sizes.tile)
         single = F.col("size") <= sizes.tile
         free = F.col("label") == -1
-        block = F.when(free, inner + F.pmod(F.xxhash64("id"), blocks - inner)).otherwise(F.pmod(F.xxhash64("id"), F.greatest(inner, F.lit(1))))
-        meets = F.when(single, F.array(F.lit(0).cast("long"))).otherwise(F.sequence(F.when(free, F.lit(0).cast("long")).otherwise(inner), blocks - 1))
+        low = F.when(free, inner).otherwise(in_blocks(F.filter("labelled", lambda g: g["label"] < F.col("label"))))
+        high = F.when(free, blocks).otherwise(in_blocks(F.filter("labelled", lambda g: g["label"] <= F.col("label"))))
+        block = low + F.pmod(F.xxhash64("id"), high - low)
+        every = F.sequence(F.lit(0).cast("long"), blocks - 1)
+        meets = F.when(single, F.array(F.lit(0).cast("long"))).when(free, every).otherwise(F.filter(every, lambda other: (other < low) | (other >= high)))
         tiles = small.select("region", "id", "label", F.when(single, F.lit(0).cast("long")).otherwise(block).alias("block"), F.explode(meets).alias("other"))
         tiles = tiles.select(F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")).alias("tile"), "id", "label")
         tiles = staged(_possible(tiles.join(outlines, "id"), percent), "tiles")
