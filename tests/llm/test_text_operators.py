@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripwise.llm import jaccard_join, line_dedup, line_rules, packing, piece_bpe, secret_scan, token_files, top_k
+from tripwise.llm import byte_bpe, jaccard_join, line_dedup, line_rules, packing, piece_bpe, secret_scan, token_files, top_k
 from tripwise.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -37,7 +37,6 @@ def library_ids(text):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -45,6 +44,20 @@ def digest(ids):
     return crc32(np.asarray(ids, "<u4").tobytes())
 
 
+def test_added_tokens_get_their_own_ids(tmp_path):
+    from tokenizers import Tokenizer, decoders, models, pre_tokenizers, trainers
+
+    library = Tokenizer(models.BPE())
+    library.pre_tokenizer, library.decoder = pre_tokenizers.ByteLevel(add_prefix_space=False), decoders.ByteLevel()
+    library.train_from_iterator(filter(None, ODD), trainers.BpeTrainer(vocab_size=300, initial_alphabet=pre_tokenizers.ByteLevel.alphabet(), show_progress=False))
+    library.add_special_tokens(["<|endoftext|>"])
+    library.save(str(tmp_path / "small.json"))
+    bpe = byte_bpe.ByteBpe(str(tmp_path / "small.json"))
+    for text in [*filter(None, ODD), "<|endoftext|>", "one two<|endoftext|>three  <|endoftext|>\n", "<|endoftext |>"]:
+        assert np.frombuffer(bpe.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(bpe.encode("<|endoftext|>"), "<u4").tolist() == [library.token_to_id("<|endoftext|>")]
+
+
 def test_token_files_round_trip(odd, empty):
     files = token_files.write(odd, vocabulary("byte_bpe_50k.json"), 2)
     found = {r["doc_id"]: r for r in token_files.read(files, lambda ids: crc32(ids.astype("<u4").tobytes())).collect()}

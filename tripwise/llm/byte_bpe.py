@@ -3,7 +3,8 @@
 A token never spans the step from a non-space character to a space, so a text
 can be cut there and each piece encoded once per worker.  Texts in which a
 space has other white space on both sides are cut by the tokenizer's own
-pattern instead.
+pattern instead.  Texts that contain an added token, such as the mark for the
+end of a text, are left to the library, which gives the token's own id.
 """
 
 from __future__ import annotations
@@ -32,10 +33,12 @@ def _byte_letters() -> dict[int, int]:
 
 
 class ByteBpe:
-    """Encodes texts to little-endian unsigned 32-bit ids; special tokens' names count as ordinary text."""
+    """Encodes texts to little-endian unsigned 32-bit ids, the same as the library's without tokens around the text."""
 
     def __init__(self, path: str):
-        self.model = Tokenizer.from_file(path).model
+        self.library = Tokenizer.from_file(path)
+        self.model = self.library.model
+        self.added = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.letters = _byte_letters()
         self.split = regex.compile(PATTERN).findall
         self.words: dict[str, bytes] = {}
@@ -60,6 +63,8 @@ class ByteBpe:
         return b"".join(out)
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
         first, *rest = text.split(" ")
         words = self.words
         try:
