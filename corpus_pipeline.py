@@ -35,9 +35,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, table_dir: str)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
+    """Keep one document of each group of near copies, the one with the smallest id, and every document without an id."""
     groups = jaccard_join.similar_groups(docs, width=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripwise.llm import byte_bpe, jaccard_join, line_dedup, line_rules, packing, piece_bpe, secret_scan, token_files, top_k
 from tripwise.llm.components import connected_components
 
@@ -168,6 +169,16 @@ def test_dense_groups_joined_by_one_pair(spark):
     assert found == {k: k - k % 22 for k in texts}
 
 
+def test_documents_without_an_id_stay(spark):
+    """They are not compared, but their secrets (made up here) are masked like all others."""
+    text = "one two three four five six seven token=abcdefg"
+    df = spark.createDataFrame([(None, text), (None, text), (3, text), (4, text)], "doc_id long, text string").coalesce(1)
+    assert sorted(map(tuple, jaccard_join.similar_groups(df).collect())) == [(3, 4, 3), (4, 4, 3)]
+    kept = corpus_pipeline.keep_one_of_similar(spark, df, "")
+    masked = corpus_pipeline.mask_secrets(spark, kept, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in masked) == [(k, "one two three four five six seven [SECRET]") for k in (0, 0, 3)]
+
+
 def test_similar_groups_of_nothing(empty):
     assert jaccard_join.similar_groups(empty).count() == 0
 

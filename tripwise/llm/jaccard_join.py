@@ -329,8 +329,10 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80, size
     ``documents`` has doc_id (long, unique) and text.  Returns for every row
     doc_id, n_shingles (distinct runs of ``width`` words) and component_id, the
     smallest doc_id that links lead to.  Texts without words, null ones
-    included, are linked with nothing.
+    included, are linked with nothing.  Rows without a doc_id are compared with
+    nothing and have no row in the result.
     """
+    documents = documents.where("doc_id is not null")
     rows = staged(_set_rows(documents, width), "set-rows")
     texts = rows.where("doc_id is not null").select("doc_id", "n", "h1", "h2")
     total = texts.count()

@@ -128,7 +128,8 @@ def find_secrets(documents: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     none = F.array().cast("array<struct<start:int,rule:int,end:int>>")
     found = []
     for number, rule in enumerate(rules):
-        asked = F.array_contains("_kinds", rule.kind) if trigram_query(rule.pattern) else F.lit(True)
+        # the index knows texts by their id, so those without one are all searched
+        asked = F.array_contains("_kinds", rule.kind) | F.col("doc_id").isNull() if trigram_query(rule.pattern) else F.lit(True)
         found.append(F.when(asked & F.col("text").rlike(rule.pattern), _spans(rule, number)).otherwise(none))
     kinds = F.array(*[F.lit(rule.kind) for rule in rules])
     named = F.transform(F.sort_array(F.concat(*found)), lambda x: F.struct(x["start"], F.get(kinds, x["rule"]).alias("kind"), x["end"]))
