@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm import compression_quality, jaccard_join, line_dedup, line_rules, packing, piece_bpe, secret_scan, token_files, top_k, toxic_passages
+from tripwise.llm import compression_quality, jaccard_join, line_dedup, line_rules, merkle, packing, piece_bpe, secret_scan, source_divergence, token_files, top_k, toxic_passages
 from tripwise.session import ship_by_value
 from tripwise.sources import table_path
 
@@ -115,3 +115,23 @@ def secrets(spark: SparkSession, table_dir: str) -> DataFrame:
 def similar_texts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Group all documents that share at least 85 % of their four-word shingles, directly or through others."""
     return jaccard_join.similar_groups(documents(spark, table_dir), width=4, percent=85)
+
+
+def source_audit(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Distances between all sources of each language by their words, and the 50 words that mark each source most."""
+    return source_divergence.audit(documents(spark, table_dir))
+
+
+def dataset_manifest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Root over all documents and a proof for each, tried out on a third of them with their text in lower case.
+
+    Such a document fails the proof if the text had a capital letter; all others pass.
+    """
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    leaf = lambda text: merkle.digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    changed = F.when(chosen, leaf(F.translate("text", letters, letters.lower())))
+    leaves = documents(spark, table_dir).select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), changed.alias("changed"))
+    proofs = merkle.manifest(leaves, "lang", "doc_id")
+    proofs = proofs.withColumn("folded_root", merkle.folded(F.coalesce("changed", "leaf"), F.col("path")))
+    return proofs.select("doc_id", "leaf", "subroot", "root", merkle.siblings_digest(F.col("path")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
