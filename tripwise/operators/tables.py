@@ -91,6 +91,33 @@ def running_totals(df: DataFrame, order: str, columns: list[str], descending: bo
     return out.drop("_r", "_k", *[f"_o_{c}" for c in columns])
 
 
+def exact_percentile(df: DataFrame, column: str, share: float, buckets: int = 4096) -> float | None:
+    """The value below which ``share`` of the non-null values of ``column`` lie, interpolated between neighbours.
+
+    Values are counted in equal ranges, then in ranges of the one that holds
+    the wanted rank, until that range is a single value.  Each pass brings a
+    count per range to the driver; values themselves are never gathered.
+    ``df`` is read about four times, so it should be cheap to read.
+    """
+    values = df.select(F.col(column).cast("double").alias("x")).where("x is not null")
+    n, low, high = values.agg(F.count("*"), F.min("x"), F.max("x")).first()
+    if not n:
+        return None
+    place = (n - 1) * share
+    rank = int(place)
+    while low < high:
+        ranges = values.where(F.col("x").between(low, high)).groupBy(F.width_bucket("x", F.lit(low), F.lit(high), buckets).alias("range"))
+        for _, held, low, high in sorted(ranges.agg(F.count("*"), F.min("x"), F.max("x")).collect()):
+            if rank < held:
+                break
+            rank -= held
+    if place == int(place):
+        return low
+    upto, following = values.agg(F.count_if(F.col("x") <= low), F.min(F.when(F.col("x") > low, F.col("x")))).first()
+    following = low if upto > int(place) + 1 else following
+    return (int(place) + 1 - place) * low + (place - int(place)) * following
+
+
 def right_sized(df: DataFrame, n_rows: int, row_bytes: int, target_bytes: int = 64 << 20) -> DataFrame:
     """``df`` in about ``n_rows * row_bytes / target_bytes`` partitions.
 

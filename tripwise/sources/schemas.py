@@ -83,7 +83,7 @@ SENSOR_PAYLOAD_NUMBERS = ["gx", "gy", "gz", "ax", "ay", "az", "mx", "my", "mz",
 TABLE_SCHEMAS = {
     "telemetry": TELEMETRY, "late_telemetry": TELEMETRY,
     "devices": DEVICES,
-    "sensor_messages": SENSOR_MESSAGES,
+    "sensor_messages": SENSOR_MESSAGES, "gps_messages": SENSOR_MESSAGES,
     "nmea_lines": NMEA_LINES,
     "job_events": JOB_EVENTS,
     "ota_chunks": OTA_CHUNKS,

@@ -12,8 +12,8 @@ holds for that camera
   alerts;
 * for every trip still open, its rows (time stamp, arrival, near zones or
   no fix) and the alerts already published for it, per zone;
-* for every closed trip, only its last fixed row's near zones, which is all
-  a later row of that trip needs.
+* for every closed trip that ended near a zone, the near zones of its last
+  fixed row, which is all that a later row of that trip needs.
 
 A trip is closed once its last row is more than ``late_limit`` before the
 camera's largest time stamp: no accepted row can land before its end any
@@ -26,9 +26,10 @@ batch runs again after a failure, so a restart from the checkpoint neither
 repeats nor loses alerts.  The current alerts are, per alert key, the row
 of the highest batch, kept when active.
 
-State is per camera because the lateness rule is per camera; its size is
-bounded by the rows of the trips that are still open, which cover at most
-``late_limit`` of time stamps per trip beyond its closed part.
+State is per camera because the lateness rule is per camera.  It holds the
+rows of the trips that are still open, which cover at most ``late_limit`` of
+time stamps per trip beyond its closed part, and a few names for each trip
+that ended near a zone, however long ago: such a trip may still go on.
 """
 
 from __future__ import annotations
@@ -51,7 +52,6 @@ from tripwise.streaming.feeds import table_stream
 ship_by_value(__name__)
 
 LATE_LIMIT_S = 2 * 3600
-CLOSED_TRIP_RETENTION_S = 24 * 3600
 ALERT_KEY = ["camera_id", "trip_start", "zone", "time_stamp"]
 ALERT_SCHEMA = ("camera_id string, trip_start timestamp, zone string, time_stamp timestamp, "
                 "kind string, active boolean")
@@ -82,9 +82,9 @@ def _last_fixed(rows: dict, last_near: list | None):
     return None, last_near
 
 
-def alert_state_fn(late_limit_s: int = LATE_LIMIT_S, retention_s: int = CLOSED_TRIP_RETENTION_S):
+def alert_state_fn(late_limit_s: int = LATE_LIMIT_S):
     """The per-camera state function (see the module description)."""
-    late_us, keep_us = late_limit_s * 1_000_000, retention_s * 1_000_000
+    late_us = late_limit_s * 1_000_000
 
     def fn(key, batches, state):
         camera = key[0]
@@ -134,9 +134,10 @@ def alert_state_fn(late_limit_s: int = LATE_LIMIT_S, retention_s: int = CLOSED_T
             end = max(rows) if rows else trip.get("end")
             if not trip["closed"] and end is not None and max_ts - end > late_us:
                 _, near = _last_fixed(rows, trip["last"])
-                trips[trip_us] = {"rows": {}, "pub": {}, "last": near, "closed": True, "end": end}
-            elif trip["closed"] and max_ts - trip["end"] > keep_us:
-                del trips[trip_us]
+                if near:
+                    trips[trip_us] = {"rows": {}, "pub": {}, "last": near, "closed": True, "end": end}
+                else:  # the same as a trip that was never seen
+                    del trips[trip_us]
         if trips or max_ts is not None:
             state.update((max_ts, json.dumps(trips, separators=(",", ":"))))
         if not out:
