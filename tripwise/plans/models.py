@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwise.functions.geo import has_fix
-from tripwise.operators.tables import hash_split, right_sized, smallest_by_hash
+from tripwise.operators.tables import exact_percentile, hash_split, right_sized, smallest_by_hash
 from tripwise.operators.trips import ROW_KEY, kept_rows
-from tripwise.plans.policies import DEFAULT_SEED, DEFAULT_TEST_SHARE, ID, LABEL, policies, prepare_policies
+from tripwise.plans.policies import DEFAULT_SEED, DEFAULT_TEST_SHARE, ID, LABEL, Preparation, policies, undersampled
 from tripwise.plans.scores import driver_score
-from tripwise.session import ship_by_value
+from tripwise.session import scratch_path, ship_by_value
 from tripwise.sources import load
 
 ship_by_value(__name__)
@@ -48,8 +48,10 @@ def _named_clusters(model_centers: list, feature_names: list[str], spark: SparkS
 
 def driver_clustering(spark: SparkSession, base_dir: str, k: int = 4, seed: int = DEFAULT_SEED,
                       scaled: bool = False) -> DataFrame:
-    """Per driver: mean distance and overall score, k-means cluster and its name."""
+    """Per driver: mean distance and overall score, k-means cluster and its name; no rows without drivers."""
     drivers = driver_score(spark, base_dir).select("camera_id", "distance", "overall").persist()
+    if drivers.isEmpty():
+        return spark.createDataFrame([], "camera_id string, distance double, overall double, cluster int, name string, centre_distance double, centre_overall double")
     assembler = VectorAssembler(inputCols=["distance", "overall"], outputCol="raw")
     stages = [assembler]
     if scaled:
@@ -76,13 +78,71 @@ def scaled_driver_clustering(spark: SparkSession, base_dir: str, k: int = 4, see
 
 def policy_training(spark: SparkSession, base_dir: str, test_share: float = DEFAULT_TEST_SHARE,
                     seed: int = DEFAULT_SEED) -> tuple[DataFrame, list[str]]:
-    """Prepared policies with ``features`` (vector), ``label`` and ``part`` (train/test)."""
-    prepared, _, _ = prepare_policies(policies(spark, base_dir))
-    cols = [c for c in prepared.columns if c not in (ID, LABEL)]
-    assembled = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep").transform(
-        prepared.withColumn("label", F.col(LABEL).cast("double")))
-    split = hash_split(assembled.select(ID, "label", "features"), ID, test_share, seed)
-    return right_sized(split, split.count(), 8 * (len(cols) + 4)), cols
+    """Prepared policies with ``features`` (vector), ``label`` and ``part`` (train/test).
+
+    The preparation is learned from the training part alone.  Policies of a
+    part that are equal in all but their id count once.
+    """
+    split = hash_split(policies(spark, base_dir), ID, test_share, seed)
+    split = split.groupBy(*[c for c in split.columns if c != ID]).agg(F.min(ID).alias(ID))
+    preparation = Preparation(split.where("part = 'train'").drop("part"))
+    data = _assembled(split, preparation)
+    return right_sized(data, data.count(), 8 * (len(preparation.columns()) + 4)), preparation.columns()
+
+
+def _assembled(df: DataFrame, preparation: Preparation) -> DataFrame:
+    """Policies prepared as the columns ``features`` and ``label``, with their id and ``part``."""
+    columns = preparation.columns()
+    vectors = VectorAssembler(inputCols=columns, outputCol="features").transform(preparation.apply(df))
+    return vectors.select(ID, F.col(LABEL).cast("double").alias("label"), "features", "part")
+
+
+REPORT = "classifier string, class int, precision double, recall double, f1 double, support bigint"
+
+
+def safe_driver_report(spark: SparkSession, base_dir: str, test_share: float = DEFAULT_TEST_SHARE,
+                       seed: int = DEFAULT_SEED, out_dir: str | None = None) -> DataFrame:
+    """Precision and recall per class of four classifiers on test policies.
+
+    They learn from a training part with as many policies of either class, as
+    does all that prepares the features.  The predicted class of every test
+    policy is written to ``out_dir`` for each classifier.  Without both classes
+    to learn from there are no rows.
+    """
+    split = hash_split(policies(spark, base_dir), ID, test_share, seed)
+    balanced = undersampled(split.where("part = 'train'"), seed).persist()
+    if balanced.select(LABEL).distinct().count() < 2:
+        return spark.createDataFrame([], REPORT)
+    preparation = Preparation(balanced.drop("part"))
+    # the same rows in the same order for each run, since samples of trees follow them
+    train = _assembled(balanced, preparation)
+    parts = max(1, train.count() * 8 * len(preparation.columns()) >> 26)
+    train = train.repartition(parts, ID).sortWithinPartitions(ID).persist()
+    classifiers = {
+        "linear_svm": LinearSVC(regParam=0.01, maxIter=50), "random_forest": RandomForestClassifier(numTrees=50, maxDepth=8, seed=seed),
+        "logistic_regression": LogisticRegression(regParam=0.01), "boosted_trees": GBTClassifier(maxIter=20, maxDepth=3, seed=seed),
+    }
+    out_dir = out_dir or scratch_path(spark, "safe-driver-predictions")
+    test = _assembled(split.where("part = 'test'"), preparation)
+    for name, classifier in classifiers.items():
+        predicted = classifier.fit(train).transform(test)
+        predicted.select(ID, F.col("label").cast("int").alias(LABEL), F.col("prediction").cast("int").alias("predicted")).write.parquet(f"{out_dir}/classifier={name}")
+    train.unpersist()
+    balanced.unpersist()
+    found = spark.read.schema(f"{ID} bigint, {LABEL} int, predicted int, classifier string").parquet(out_dir)
+    return class_table(found, list(classifiers))
+
+
+def class_table(predictions: DataFrame, classifiers: list[str]) -> DataFrame:
+    """Precision, recall, F1 and support of classes 0 and 1 for each of ``classifiers``; 0 where a share has no base."""
+    of = lambda c: [F.count_if((F.col(LABEL) == c) & (F.col("predicted") == c)).alias(f"hit{c}"), F.count_if(F.col("predicted") == c).alias(f"said{c}"), F.count_if(F.col(LABEL) == c).alias(f"real{c}")]
+    counts = predictions.groupBy("classifier").agg(*of(0), *of(1))
+    every = predictions.sparkSession.createDataFrame([(c,) for c in classifiers], "classifier string")
+    rows = every.join(counts, "classifier", "left").fillna(0).select("classifier", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("class"), *[F.col(f"{n}{c}").alias(n) for n in ("hit", "said", "real")]) for c in (0, 1)])).alias("c")).select("classifier", "c.*")
+    share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+    return rows.select("classifier", "class", share(F.col("hit"), F.col("said")).alias("precision"), share(F.col("hit"), F.col("real")).alias("recall"),
+                       share(2 * F.col("hit"), F.col("said") + F.col("real")).alias("f1"), F.col("real").alias("support"))
 
 
 def accuracy(predictions: DataFrame, col: str = "prediction") -> float:
@@ -222,7 +282,7 @@ def classifier_bakeoff(spark: SparkSession, base_dir: str, seed: int = DEFAULT_S
     nb = NaiveBayes(modelType="gaussian").fit(train)
     rows.append(("naive_bayes", accuracy(nb.transform(train)), accuracy(nb.transform(test))))
     knn = knn_predictions(train, test, 5)
-    rows.append(("knn_5", float("nan"), accuracy(knn)))
+    rows.append(("knn_5", accuracy(knn_predictions(train, train, 5)), accuracy(knn)))
     rff = rbf_svm(spark, base_dir).first()
     rows.append(("rbf_svm", 1 - rff["train_error"], 1 - rff["test_error"]))
     ada = adaboost(spark, base_dir, rounds=20).first()
@@ -285,13 +345,12 @@ def adaboost(spark: SparkSession, base_dir: str, rounds: int = 300, bins: int =
 # ------------------------------------------------------------------ PCA and sampling
 
 def pca_features(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
-    """Explained variance of the first k principal components of centred policy features."""
+    """Every policy's features on the first k principal components, with the share of variance that each explains."""
     data, _ = policy_training(spark, base_dir)
     centred = StandardScaler(inputCol="features", outputCol="centred", withMean=True, withStd=False)
     model = Pipeline(stages=[centred, PCA(k=k, inputCol="centred", outputCol="pcs")]).fit(data)
-    ev = model.stages[-1].explainedVariance.toArray()
-    rows = [(i + 1, float(v), float(ev[: i + 1].sum())) for i, v in enumerate(ev)]
-    return spark.createDataFrame(rows, "component int, explained_variance double, cumulative double")
+    explained = F.array(*[F.lit(float(v)) for v in model.stages[-1].explainedVariance.toArray()])
+    return model.transform(data).select(ID, vector_to_array("pcs").alias("components"), explained.alias("explained_variance"))
 
 
 def smote_balance(spark: SparkSession, base_dir: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -390,8 +449,10 @@ def _copd_models(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED):
         return data, names, {}
     lr = LogisticRegression(maxIter=100)
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.0, 0.01, 0.1]).addGrid(lr.elasticNetParam, [0.0, 0.5]).build()
-    tuned = CrossValidator(estimator=lr, estimatorParamMaps=grid, numFolds=3, seed=seed,
-                           evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC")).fit(train).bestModel
+    # copies of a patient share a fold, so none is judged by a model that saw another copy
+    folds = train.withColumn("fold", F.pmod(F.xxhash64("patient_id", F.lit(seed)), F.lit(3)).cast("int"))
+    tuned = CrossValidator(estimator=lr, estimatorParamMaps=grid, numFolds=3, foldCol="fold",
+                           evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC")).fit(folds).bestModel
     gbt = GBTClassifier(maxIter=20, maxDepth=3, seed=seed).fit(train)
     return data, names, {"logistic_regression": tuned, "boosted_trees": gbt}
 
@@ -459,7 +520,10 @@ def danger_locations(spark: SparkSession, base_dir: str, places: int = 3, seed:
     feats = ["speed", "front_distance", "ttc", "front_reduction_speed", "hdop"]
     scored = rows.select(*ROW_KEY, "lat", "lon", *[F.coalesce(F.col(c), F.lit(-1.0)).alias(c) for c in feats],
                          guard_score().alias("g")).where(F.col("g").isNotNull())
-    cut = scored.agg(F.percentile("g", 0.25).alias("c")).first()["c"]
+    scored = scored.persist()
+    cut = exact_percentile(scored, "g", 0.25)
+    if cut is None:
+        return spark.createDataFrame([], "cell_lat double, cell_lon double, weight bigint")
     labelled = scored.withColumn("label", (F.col("g") <= F.lit(float(cut))).cast("double"))
     assembled = VectorAssembler(inputCols=feats, outputCol="features").transform(labelled)
     model = DecisionTreeClassifier(maxDepth=5, seed=seed).fit(assembled)

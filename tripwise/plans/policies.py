@@ -78,7 +78,11 @@ def policy_split(spark: SparkSession, base_dir: str, test_share: float = DEFAULT
 
 def undersample(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """All minority-class rows plus exactly as many majority rows, chosen by a seeded hash."""
-    df = load(spark, base_dir, "policies").select(ID, LABEL)
+    return undersampled(load(spark, base_dir, "policies").select(ID, LABEL), seed)
+
+
+def undersampled(df: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The rows of ``df`` in the smaller class and as many of the larger one; all rows if there is one class."""
     counts = {r[LABEL]: r["n"] for r in df.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(counts) < 2:
         return df
@@ -96,6 +100,27 @@ def imputation_values(df: DataFrame) -> dict:
     return df.agg(*aggs).first().asDict()
 
 
+class Preparation:
+    """Fill values and category codes learned from some policies, to prepare others in the same way."""
+
+    def __init__(self, known: DataFrame):
+        self.fill = {c: 0 if v is None else v for c, v in imputation_values(known).items()}
+        cats = [c for c in self.fill if kind_of(c) == "cat"]
+        seen = self._filled(known).agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in cats]).first() if cats else None
+        self.codes = {c: seen[c] for c in cats}
+
+    def _filled(self, df: DataFrame) -> DataFrame:
+        return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in self.fill.items()})
+
+    def columns(self) -> list[str]:
+        return [name for c in self.fill for name in ([f"{c}_{v}" for v in self.codes[c]] if c in self.codes else [c])]
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """``df`` with features in number form: a flag for each known code, none for a code that wasn't known."""
+        flags = {f"{c}_{v}": (F.col(c) == v).cast("int") for c, codes in self.codes.items() for v in codes}
+        return self._filled(df).withColumns(flags).drop(*self.codes)
+
+
 def prepare_policies(df: DataFrame) -> tuple[DataFrame, dict, dict]:
     """Impute, one-hot encode categorical features, drop duplicate rows.
 
@@ -118,21 +143,19 @@ def prepare_policies(df: DataFrame) -> tuple[DataFrame, dict, dict]:
     return deduped.select(*out_cols), fill, seen
 
 
-def policy_prepare(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Policies cleaned for training (imputed, one-hot, duplicates once)."""
-    prepared, _, _ = prepare_policies(policies(spark, base_dir))
-    return prepared
+def policy_prepare(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write policies cleaned for training (imputed, one-hot, duplicates once), and read them.
 
-
-def write_prepared(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> tuple[str, str]:
-    """Job: write the prepared table and the imputation values used; returns both paths."""
+    Below ``out_dir``, ``table`` holds the policies and ``imputation`` the
+    value that stands for a missing one in each feature.
+    """
     prepared, fill, _ = prepare_policies(policies(spark, base_dir))
     out_dir = out_dir or scratch_path(spark, "policies-prepared")
     prepared.write.mode("overwrite").parquet(out_dir + "/table")
     values = spark.createDataFrame([(k, None if v is None else float(v)) for k, v in fill.items()],
                                    "feature string, value double")
     values.coalesce(1).write.mode("overwrite").parquet(out_dir + "/imputation")
-    return out_dir + "/table", out_dir + "/imputation"
+    return spark.read.schema(prepared.schema).parquet(out_dir + "/table")
 
 
 def minmax_scale(spark: SparkSession, base_dir: str, test_share: float = DEFAULT_TEST_SHARE,

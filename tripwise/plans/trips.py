@@ -18,6 +18,7 @@ from tripwise.functions.geo import has_fix, parse_location
 from tripwise.operators.trips import (ROW_KEY, TRIP_KEY, kept_rows, lost_fix_runs,
                                       quarantined_rows, row_number_in_trip, trip_running,
                                       trip_window)
+from tripwise.session import scratch_path
 from tripwise.sources import load
 
 
@@ -49,9 +50,15 @@ def clean_trip_rows(telemetry: DataFrame) -> DataFrame:
         *[first_sample(c).alias(c) for c in ("ax", "ay", "az", "gx", "gy", "gz")])
 
 
-def telemetry_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean trip table (see :func:`write_trip_table` to persist it)."""
-    return clean_trip_rows(_telemetry(spark, base_dir))
+def telemetry_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean trip table by trip date, and rows without a key beside it, and read the table.
+
+    Below ``out_dir``, ``trips`` holds the table and ``quarantine`` the other rows.
+    """
+    out_dir = out_dir or scratch_path(spark, "telemetry")
+    ingest_telemetry(spark, base_dir, f"{out_dir}/trips", f"{out_dir}/quarantine")
+    clean = clean_trip_rows(_telemetry(spark, base_dir))
+    return spark.read.schema(f"{clean.schema.toDDL()}, trip_date date").parquet(f"{out_dir}/trips").drop("trip_date")
 
 
 def write_trip_table(clean: DataFrame, out_dir: str, quarantine: DataFrame | None = None,
@@ -61,11 +68,9 @@ def write_trip_table(clean: DataFrame, out_dir: str, quarantine: DataFrame | Non
     Dynamic partition overwrite replaces only the dates present in this run,
     so re-running a day gives the same table and leaves other days alone.
     """
-    spark = clean.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (clean.withColumn("trip_date", utc_date("trip_start"))
      .repartition("trip_date", "camera_id")
-     .write.mode("overwrite").partitionBy("trip_date").parquet(out_dir))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("trip_date").parquet(out_dir))
     if quarantine is not None and quarantine_dir:
         quarantine.write.mode("overwrite").parquet(quarantine_dir)
 
