@@ -6,6 +6,7 @@ import sys
 import types
 from collections.abc import Callable
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
@@ -13,18 +14,34 @@ from tripwise.session import scratch_path, ship_by_value
 
 ship_by_value(__name__)
 
+#: Where the tables of ``staged`` lie.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def staged(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read again.
 
     Later steps then read the table instead of repeating the work, also after
-    an executor is lost.  The folder belongs to this run and stays until the
-    owner of the checkpoint folder clears it, since results are read lazily.
+    an executor is lost.  The folder belongs to this run.  It stays until
+    ``discard`` or the owner of the checkpoint folder removes it, since results
+    are read lazily.
     """
     path = scratch_path(df.sparkSession, name)
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete ``tables`` that ``staged`` wrote, once all that was made from them is written itself."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    # Spark removes the shuffle files of a finished step when its plan is collected as garbage
+    context._jvm.System.gc()
 
 
 def once_per_worker(key: Any, make: Callable[[], Any]) -> Any:

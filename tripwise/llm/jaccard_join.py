@@ -6,8 +6,8 @@ texts are all at distance 1 from each other, though, so a pivot is only of use
 to texts that share something rare with it.  Therefore
 
 1.  texts with equal sets are reduced to one,
-2.  each text names the few shingles of which a similar text must share one,
-    common shingles last,
+2.  each text names the few shingles of which a similar text must share one;
+    it takes the rarest, so texts that only share a well-known passage don't meet,
 3.  for each such shingle the most typical of its texts is the pivot, and the
     texts that share any of a pivot's shingles form its region,
 4.  regions are cut into overlapping windows by set size, and very large ones
@@ -22,6 +22,7 @@ Texts close to the same pivot belong together without being compared.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -30,15 +31,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.llm.common import staged
+from tripwise.llm.common import discard, staged
 from tripwise.llm.components import connected_components
 from tripwise.llm.shingles import mix, shingle_sets
 from tripwise.session import ship_by_value
 
 ship_by_value(__name__)
 
-#: A shingle in more than one of so many texts is common.  There are at most this many times the mean set size of them.
+#: A shingle in more than one of so many texts is common.
 COMMON_SHARE = 2000
+#: Shingles are counted together with all others that begin with the same bits; the counts travel in pieces.
+COUNTED_BITS = 22
+PIECE = 1 << 16
+#: Texts that are looked up by a copy of their ids in each executor; more are shuffled.
+BROADCAST_IDS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -74,31 +80,54 @@ def _apart(outlines: list[np.ndarray]) -> np.ndarray:
     return apart
 
 
+def _bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
+
+
 def _set_rows(documents: DataFrame, width: int) -> DataFrame:
-    """One row per text with the size, a 128-bit hash and the outline of its set, and rows for shingles that a partition has often."""
+    """One row per text with the size, a 128-bit hash and the outline of its set, and rows with the ``counts`` of a partition's shingles by ``piece``."""
+    names = ["doc_id", "n", "h1", "h2", "outline", "piece", "counts"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, seen = 0, []
+        times = None
         for batch in batches:
             sets = list(shingle_sets(batch["text"], width))
-            texts += len(sets)
             if not sets:
                 continue
             size = np.array([len(s) for s in sets])
             hashes = [np.array([s.sum(dtype=np.uint64) if f is None else f(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for f in (None, mix)]
             outlines = pa.array([_outline(s) for s in sets], pa.binary())
-            none = pa.nulls(len(sets), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(size, pa.int64()), *map(pa.array, hashes), none, none, outlines], [*names, "outline"])
-            found, times = np.unique(np.concatenate(sets), return_counts=True)
-            seen.append((found[times > 1], times[times > 1]))
-        if seen:
-            found, at = np.unique(np.concatenate([f for f, _ in seen]), return_inverse=True)
-            times = np.bincount(at, np.concatenate([t for _, t in seen]), len(found)).astype(np.int64)
-            often = times >= max(3, texts / COMMON_SHARE / 2)
-            none = pa.nulls(int(often.sum()), pa.int64())
-            yield pa.RecordBatch.from_arrays([none] * 4 + [pa.array(found[often].view(np.int64)), pa.array(times[often]), pa.nulls(len(none), pa.binary())], [*names, "outline"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(size, pa.int64()), *map(pa.array, hashes), outlines, pa.nulls(len(sets), pa.int64()), pa.nulls(len(sets), pa.binary())], names)
+            own = np.bincount(_bucket(np.concatenate(sets)), minlength=1 << COUNTED_BITS)
+            times = own if times is None else times + own
+        if times is not None:
+            pieces = [zlib.compress(x.astype(np.uint32).tobytes(), 1) for x in times.reshape(-1, PIECE)]
+            none = pa.nulls(len(pieces), pa.int64())
+            yield pa.RecordBatch.from_arrays([none] * 4 + [pa.nulls(len(pieces), pa.binary()), pa.array(range(len(pieces)), pa.int64()), pa.array(pieces)], names)
+
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, h1 long, h2 long, outline binary, piece long, counts binary")
+
 
-    names = ["doc_id", "n", "h1", "h2", "shingle", "times"]
-    return documents.select("doc_id", "text").mapInArrow(run, ", ".join(f"{name} long" for name in names) + ", outline binary")
+def _commonness(times: np.ndarray | float) -> np.ndarray:
+    """A step of a logarithmic scale for each count."""
+    return np.round(8 * np.log2(1.0 + times)).astype(np.uint16)
+
+
+def _all_counts(rows: DataFrame) -> np.ndarray:
+    """How common the shingles of each bucket are in all partitions together: a table of fixed size."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, counts in zip(batch["piece"].to_pylist(), batch["counts"].to_pylist()):
+                sums.setdefault(piece, np.zeros(PIECE, np.int64))
+                sums[piece] += np.frombuffer(zlib.decompress(counts), np.uint32)
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int64()), pa.array([_commonness(x).tobytes() for x in sums.values()], pa.binary())], ["piece", "counts"])
+
+    found = rows.where("piece is not null").select("piece", "counts").repartition("piece").mapInArrow(run, "piece long, counts binary")
+    out = np.zeros(1 << COUNTED_BITS, np.uint16)
+    for piece, counts in found.collect():
+        out[piece * PIECE : (piece + 1) * PIECE] = np.frombuffer(counts, np.uint16)
+    return out
 
 
 def _needed(n: int, percent: int) -> int:
@@ -106,16 +135,16 @@ def _needed(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
-def _postings(documents: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
+def _postings(documents: DataFrame, width: int, percent: int, commonness: np.ndarray, common: int) -> DataFrame:
     """(shingle, doc_id, common): of two similar sets, at least one shingle is posted by both.
 
-    ``common`` holds the common shingles, the most common last.  Of equal sets
-    in a partition one is posted.
+    All texts post their first shingles in the same order, the rarest first by
+    the ``commonness`` of their buckets; from ``common`` on they are marked.
+    Of equal sets in a partition one is posted.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((np.sort(common), np.argsort(common)))
+    shared = documents.sparkSession.sparkContext.broadcast(commonness)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, rank = shared.value
         met = set()
         for batch in batches:
             shingles, owners, often_posted = [np.empty(0, np.uint64)], [], [np.empty(0, bool)]
@@ -125,17 +154,10 @@ def _postings(documents: DataFrame, width: int, percent: int, common: np.ndarray
                     continue
                 met.add(key)
                 some = len(own) - _needed(len(own), percent) + 1
-                rarer = len(own)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                    often = known[at] == own
-                    rare = own[~often]
-                    rarer = len(rare)
-                    if len(rare) < some:
-                        rare = np.append(rare, own[often][np.argsort(rank[at[often]])])
-                    own = rare
-                shingles.append(own[:some])
-                often_posted.append(np.arange(some) >= rarer)
+                seen = shared.value[_bucket(own)]
+                first = np.argsort(seen, kind="stable")[:some]
+                shingles.append(own[first])
+                often_posted.append(seen[first] >= common)
                 owners.append((doc_id, some))
             ids = np.repeat(np.array([d for d, _ in owners], np.int64), [n for _, n in owners])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(ids), pa.array(np.concatenate(often_posted))], ["shingle", "doc_id", "common"])
@@ -335,21 +357,20 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80, size
     documents = documents.where("doc_id is not null")
     rows = staged(_set_rows(documents, width), "set-rows")
     texts = rows.where("doc_id is not null").select("doc_id", "n", "h1", "h2")
-    total = texts.count()
-    often = rows.where("shingle is not null").groupBy("shingle").agg(F.sum("times").alias("times")).where(F.col("times") >= max(3, total / COMMON_SHARE))
-    often = often.toPandas().sort_values(["times", "shingle"])
-    common = often["shingle"].to_numpy(np.int64).view(np.uint64)
+    total, shingles = texts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    common = int(_commonness(max(3, total / COMMON_SHARE) + 2 * shingles / (1 << COUNTED_BITS)))
 
     equal = texts.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("doc_id").alias("id"))
     members = staged(texts.join(equal, ["n", "h1", "h2"], "left").select("doc_id", "n", F.coalesce("id", "doc_id").alias("id")), "members")
 
-    posted = staged(_postings(documents, width, percent, common), "postings")
+    postings = posted = staged(_postings(documents, width, percent, _all_counts(rows), common), "postings")
     # Rows are shuffled by shingle once, for the counts and for the join with them, so the counts name all columns.
     # Common shingles are known to be shared; a few of them may hold most rows, so they are not brought together.
     rare = posted.where("not common and shingle is not null and doc_id is not null").select("shingle", "doc_id").repartition("shingle")
     shared = rare.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("shingle")
     posted = rare.join(shared, "shingle").withColumn("common", F.lit(False)).unionByName(posted.where("common"))
     posted = staged(posted.join(members, "doc_id").select("shingle", "id", "n", "common").distinct(), "shared-postings")
+    discard(postings)
     # the original of many copies has no shingles of its own among those it posts
     typical = posted.groupBy("id").agg((F.count("*") / F.max("n")).alias("typical"))
     # similar sets differ in size by no more than the threshold, so they lie in the same or in neighbouring steps
@@ -359,11 +380,13 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80, size
     near = _around_pivots(placed.where("not common").drop("common").repartition("shingle")).unionByName(_around_pivots(placed.where("common").drop("common"))).distinct()
     regions = near.select(F.explode(F.array("step", F.col("step") + 1)).alias("step"), "pivot", "id").select(F.xxhash64("pivot", "step").alias("region"), "id", F.lit(-1).cast("long").alias("label"))
     regions = staged(regions, "regions")
+    discard(posted)
     outlines = rows.where("doc_id is not null").select(F.col("doc_id").alias("id"), "n", "outline")
 
     def sets_of(ids: DataFrame) -> DataFrame:
-        asked = documents.select("doc_id", "text").join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
-        return staged(_sets(asked, width), "sets")
+        ids = ids.withColumnRenamed("id", "doc_id")
+        ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+        return staged(_sets(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi"), width), "sets")
 
     linked = connected_components(_region_links(regions, outlines, sets_of, percent, sizes))
     return members.join(linked, "id", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
