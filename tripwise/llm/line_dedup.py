@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.llm.common import staged
+from tripwise.llm.common import discard, staged
 
 WINDOW_LINES = 3
 LONG_WORDS = 50
@@ -86,6 +86,7 @@ def _runs(documents: DataFrame, covered: DataFrame) -> DataFrame:
     asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("line", "words")).alias("asked")).join(covered, "doc_id", "left")
     asked = asked.select("doc_id", F.filter("asked", lambda x: ~F.coalesce(F.array_contains("_covered", x["line"]), F.lit(False))).alias("asked"))
     asked = staged(asked.where(F.size("asked") > 0), "shared-probes")
+    discard(probes)
 
     with_text = lambda lines: F.transform("asked", lambda x: F.struct(x["line"].alias("line"), x["words"].alias("near"), F.get(lines, x["line"]).alias("text")))
     lines = documents.select("doc_id", "text").join(asked, "doc_id").select("doc_id", F.explode(_bound(F.split("text", "\n"), with_text)).alias("x")).select("doc_id", "x.*")
@@ -134,12 +135,16 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """
     others = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
     documents = documents.select(*others)
-    later = _later(staged(_windows(documents), "line-windows"), "doc_id", "from_line")
+    windows = staged(_windows(documents), "line-windows")
+    later = _later(windows, "doc_id", "from_line")
     covered = later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("from_line", "to_line")))).alias("_covered"))
     covered = staged(covered, "covered-lines")
-    runs = _later(staged(_runs(documents, covered), "word-runs"), "doc_id", "line", "word")
-    cut = runs.groupBy("doc_id", "line").agg(F.sort_array(F.collect_list("word")).alias("starts"))
+    discard(windows)
+    runs = staged(_runs(documents, covered), "word-runs")
+    cut = _later(runs, "doc_id", "line", "word").groupBy("doc_id", "line").agg(F.sort_array(F.collect_list("word")).alias("starts"))
     cut = cut.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("line", "starts"))).alias("_cut"))
+    cut = staged(cut, "cut-words")
+    discard(runs)
     joined = documents.join(covered.join(cut, "doc_id", "full"), "doc_id", "left").withColumn("_lines", F.split("text", "\n"))
 
     def left(lines: Column) -> Column:
