@@ -1,9 +1,9 @@
 """How far the sources of each language differ in their words, and by which words.
 
-Spark's CountVectorizer turns every document into a sparse vector of exact
-counts.  A document's terms carry its language, so one fit gives each language
-a vocabulary of its own: all terms in at least ``least_documents`` of its
-documents.  The vectors are summed by source.  Smoothed shares of the terms, in
+Spark's CountVectorizer finds the vocabulary.  A document's terms carry its
+language, so one fit gives each language a vocabulary of its own: all terms in
+at least ``least_documents`` of its documents.  Every document becomes a sparse
+vector of exact counts, and the vectors are summed by source.  Smoothed shares of the terms, in
 billionths and as whole numbers, are then compared between all sources of a
 language, in tiles of some terms by all sources.
 """
@@ -29,40 +29,92 @@ SMOOTHING = 5
 UNIT = 1_000_000_000
 #: Shares compared at a time: terms of a tile times sources.
 TILE = 1 << 18
+#: Documents whose words are held in memory at a time.
+ROWS = 1_000
+#: Entries of vectors and sums that a task holds at most.
+HELD = 1_500_000
 
 #: ASCII letters as lower case, other ASCII characters as space; bytes of longer characters stay.
 _LETTERS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 
 
+def _words(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """All terms of a batch (lang, source, text), each after its language and a space, and the row of each."""
+    texts = batch["text"].cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    first, last = np.frombuffer(offsets, np.int64)[[texts.offset, texts.offset + len(texts)]]
+    spaced = (data or pa.py_buffer(b""))[first:last].to_pybytes().translate(_LETTERS)
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1] - first
+    texts = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(spaced))
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+    rows = pc.list_parent_indices(words)
+    return pc.binary_join_element_wise(batch["lang"].cast(pa.large_string()).take(rows), words.flatten(), pa.scalar(" ", pa.large_string())), np.asarray(rows)
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for k in range(0, len(batch), ROWS):
+            yield batch.slice(k, ROWS)
+
+
 def _terms(documents: DataFrame) -> DataFrame:
-    """lang, source and terms (each after its language and a space) of every document; null counts as empty."""
+    """The terms of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pa.array(batch["text"]).cast(pa.large_string())
-            _, offsets, data = texts.buffers()
-            spaced = pa.py_buffer((data.to_pybytes() if data else b"").translate(_LETTERS))
-            texts = pa.LargeStringArray.from_buffers(len(texts), offsets, spaced, offset=texts.offset)
-            words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
-            named = pc.binary_join_element_wise(pc.take(batch["lang"].cast(pa.large_string()), pc.list_parent_indices(words)), words.flatten(), pa.scalar(" ", pa.large_string()))
-            lists = pa.ListArray.from_arrays(pa.array(np.asarray(words.offsets) - words.offsets[0].as_py(), pa.int32()), named.cast(pa.string()))
-            yield pa.RecordBatch.from_arrays([batch["lang"], batch["source"], lists], ["lang", "source", "terms"])
+        for batch in _parts(batches):
+            words, rows = _words(batch)
+            ends = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), words.cast(pa.string()))], ["terms"])
+
+    return documents.mapInArrow(run, "terms array<string>")
 
-    text = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    return text.mapInArrow(run, "lang string, source string, terms array<string>")
+
+def _summed_vectors(documents: DataFrame, vocabulary: pa.Array) -> DataFrame:
+    """lang, source, number and count: the documents' sparse count vectors, summed by source within each partition."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def added(sums: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, at = np.unique(np.concatenate([k for k, _ in sums]), return_inverse=True)
+        return keys, np.bincount(at, np.concatenate([n for _, n in sums]), len(keys)).astype(np.int64)
+
+    def out(sums: list[tuple[np.ndarray, np.ndarray]], groups: dict[tuple[str, str], int]) -> Iterator[pa.RecordBatch]:
+        keys, counts = added(sums)
+        langs, sources = (pa.array(x, pa.string()) for x in zip(*groups))
+        for k in range(0, len(keys), HELD // 8):
+            part = keys[k : k + HELD // 8]
+            yield pa.RecordBatch.from_arrays([langs.take(pa.array(part >> 32)), sources.take(pa.array(part >> 32)), pa.array((part & 0xFFFFFFFF).astype(np.int32)), pa.array(counts[k : k + HELD // 8])], ["lang", "source", "number", "count"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups: dict[tuple[str, str], int] = {}
+        sums: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in _parts(batches):
+            words, rows = _words(batch)
+            numbers = pc.index_in(words, value_set=shared.value)
+            kept = np.asarray(numbers.is_valid())
+            # a document's vector: row and number of each term that it has, and how often
+            entries, counts = np.unique(rows[kept] << 32 | np.asarray(numbers.drop_null()), return_counts=True)
+            group = np.array([groups.setdefault(g, len(groups)) for g in zip(batch["lang"].to_pylist(), batch["source"].to_pylist())], np.int64)
+            sums.append((group[entries >> 32] << 32 | entries & 0xFFFFFFFF, counts))
+            if sum(len(k) for k, _ in sums) > HELD:
+                sums = [added(sums)]
+                if len(sums[0][0]) > HELD // 2:
+                    yield from out(sums, groups)
+                    sums = []
+        if sums:
+            yield from out(sums, groups)
+
+    return documents.mapInArrow(run, "lang string, source string, number int, count long")
 
 
 def _counts(documents: DataFrame, least_documents: int) -> DataFrame:
     """lang, source, term, number (of the term) and count, for all kept terms that a source has."""
     spark = documents.sparkSession
-    terms = _terms(documents)
+    documents = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     # texts have no empty term, so these rows only keep the vocabulary from being empty, which the fit would refuse
     some = spark.range(least_documents).select(F.array(F.lit("")).alias("terms"))
-    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(least_documents), vocabSize=2**31 - 1).fit(terms.select("terms").unionByName(some))
-    vector = F.unwrap_udt("vector")
-    entries = model.transform(terms).select("lang", "source", F.explode(F.arrays_zip(vector["indices"].alias("number"), vector["values"].alias("count"))).alias("entry"))
-    sums = entries.groupBy("lang", "source", F.col("entry.number").alias("number")).agg(F.sum(F.col("entry.count").cast("long")).alias("count"))
-    vocabulary = pa.array(model.vocabulary, pa.string())
-    known = spark.createDataFrame(pa.table({"number": pa.array(np.arange(len(vocabulary)), pa.int32()), "term": vocabulary}))
+    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(least_documents), vocabSize=2**31 - 1).fit(_terms(documents).unionByName(some))
+    vocabulary = pa.array(model.vocabulary, pa.large_string())
+    sums = _summed_vectors(documents, vocabulary).groupBy("lang", "source", "number").agg(F.sum("count").alias("count"))
+    known = spark.createDataFrame(pa.table({"number": pa.array(np.arange(len(vocabulary)), pa.int32()), "term": vocabulary.cast(pa.string())}))
     return sums.join(known, "number").withColumn("term", F.substring_index("term", " ", -1)).where("term != ''")
 
 
