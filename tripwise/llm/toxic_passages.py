@@ -1,8 +1,8 @@
 """Toxic passages: stretches of words whose summed log-odds of toxicity stand out.
 
-Word stems get log-odds from labelled texts.  The estimate of each longer stem
-starts from that of the next shorter one (a Dirichlet prior), so rare words
-lean on their beginnings.  All other words count as slightly harmless.  One
+Words and their stems get log-odds from labelled texts.  The estimate of each
+longer stem starts from that of the next shorter one, and a whole word's from
+its longest stem (a Dirichlet prior), so rare words lean on their beginnings.  All other words count as slightly harmless.  One
 linear scan finds every maximal scoring passage; how surprising its score is
 in a harmless text of that length follows the extreme-value law of such
 maxima, and the surprise of all passages gives the document's probability.
@@ -30,8 +30,10 @@ ship_by_value(__name__)
 #: Labelled texts of each class to count words in, and to calibrate with.
 COUNTED_TEXTS = 6_000
 CALIBRATION_TEXTS = 3_000
-#: Letters of the stems; a word counts by its longest known stem.
+#: Letters of the stems; a word that isn't known itself counts by its longest known stem.
 STEMS = range(4, 9)
+#: Follows a whole word among the stems.
+WHOLE = " "
 #: Occurrences of the shorter stem that a longer one starts from.
 PRIOR = 10.0
 #: What every word costs a passage, in log-odds.
@@ -49,7 +51,8 @@ def _stem_scores(texts: DataFrame) -> tuple[dict[str, float], np.ndarray, np.nda
     """
     found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
     words = texts.select("label", F.explode(found).alias("word")).groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("seen"))
-    stems = words.select(F.explode(F.array(*[F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in STEMS])).alias("stem"), "toxic", "seen")
+    parts = [F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in STEMS]
+    stems = words.select(F.explode(F.array(F.concat("word", F.lit(WHOLE)), *parts)).alias("stem"), "toxic", "seen")
     stems = stems.where("stem is not null").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
     table = stems.where(F.col("seen") >= LEAST_SEEN).toPandas()
     texts_of = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
@@ -61,9 +64,9 @@ def _stem_scores(texts: DataFrame) -> tuple[dict[str, float], np.ndarray, np.nda
     harmless: dict[str, float] = {}
     order = table.assign(n=table["stem"].str.len()).sort_values("n")
     for stem, toxic, seen in zip(order["stem"], order["toxic"], order["seen"]):
-        share[stem] = own = (toxic + PRIOR * share.get(stem[:-1], base)) / (seen + PRIOR)
+        share[stem] = own = (toxic + PRIOR * _longest(share, stem[:-1], base)) / (seen + PRIOR)
         score = np.log(own / (1 - own)) - np.log(base / (1 - base)) - DRIFT
-        if score > 0 or _longest(kept, stem[:-1]) > 0:
+        if score > 0 or _longest(kept, stem[:-1], 0.0) > 0:
             kept[stem] = max(score, -DRIFT)
             harmless[stem] = seen * (1 - own)
     positive = [s for s in kept if kept[s] > 0]
@@ -71,12 +74,46 @@ def _stem_scores(texts: DataFrame) -> tuple[dict[str, float], np.ndarray, np.nda
     return kept, np.array([kept[s] for s in positive]), np.array([harmless[s] for s in positive]) / total
 
 
-def _longest(scores: dict[str, float], stem: str) -> float:
-    while stem:
-        if stem in scores:
-            return scores[stem]
-        stem = stem[:-1]
-    return 0.0
+def _longest(values: dict[str, float], stem: str, unknown: float) -> float:
+    """The value of the longest known beginning of ``stem``."""
+    for n in range(min(len(stem), STEMS[-1]), 0, -1):
+        if stem[:n] in values:
+            return values[stem[:n]]
+    return unknown
+
+
+def _finder(stems: dict[str, float]):
+    """A function from a text to its number of words and the scores of the words with known stems."""
+    parts: dict[str, list[float | None]] = {}
+    for stem, score in stems.items():
+        parts.setdefault(stem.removesuffix(WHOLE), [None, None])[stem.endswith(WHOLE)] = score
+    known = ahocorasick.Automaton()
+    for part, scores in parts.items():
+        known.add_word(part, (len(part), *scores))
+    if parts:
+        known.make_automaton()
+
+    def find(text: str) -> tuple[int, list[tuple[int, float]]]:
+        words = text.lower().split()
+        line = " ".join(words)
+        best: dict[int, tuple[int, float]] = {}
+        for end, (n, stem, whole) in known.iter(line) if parts else ():
+            start = end + 1 - n
+            if start and line[start - 1].isalnum():
+                continue
+            score = whole if whole is not None and not line[end + 1 : end + 2].isalnum() else stem
+            if score is not None and n > best.get(start, (0,))[0]:
+                best[start] = (n, score)
+        out, at, word = [], 0, 0
+        for start in sorted(best):
+            word += line.count(" ", at, start)
+            at = start
+            # a word said again at once adds nothing
+            if (not out or out[-1][0] < word) and (not word or words[word] != words[word - 1]):
+                out.append((word, best[start][1]))
+        return len(words), out
+
+    return find
 
 
 def maximal_passages(scores: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
@@ -120,53 +157,26 @@ class ToxicityModel:
 
         A null text counts as empty; texts without passages get the lowest score.
         """
-        shared = documents.sparkSession.sparkContext.broadcast(self)
+        shared = documents.sparkSession.sparkContext.broadcast(self.stems)
+        key, decay, scale, calibration = self.key, self.decay, self.scale, self.calibration
         kept = [c for c in documents.columns if c not in ("text", "passages", "surprise", "score")]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model = shared.value
-            find = once_per_worker(("toxic stems", model.key), model._finder)
+            find = once_per_worker(("toxic stems", key), lambda: _finder(shared.value))
             for batch in batches:
                 found, surprise = [], np.zeros(len(batch))
                 for k, text in enumerate(batch["text"]):
                     words, scores = find(text.as_py() or "")
                     runs = maximal_passages(scores) if scores else []
-                    beyond = [(r, model.decay * r[2] - np.log(model.scale * words)) for r in runs]
+                    beyond = [(r, decay * r[2] - np.log(scale * words)) for r in runs]
                     found.append([{"first_word": a, "last_word": b, "log_odds": s} for (a, b, s), x in beyond if x > 0])
                     surprise[k] = sum(x for _, x in beyond if x > 0)
-                score = model.calibration(np.log1p(surprise)[:, None]) if model.calibration else np.full(len(batch), 0.5)
+                score = calibration(np.log1p(surprise)[:, None]) if calibration else np.full(len(batch), 0.5)
                 yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(found, _PASSAGES), pa.array(surprise), pa.array(score)], [*kept, "passages", "surprise", "score"])
 
         schema = StructType([*documents.select(*kept).schema, *StructType.fromDDL(FOUND)])
         return documents.select(*kept, "text").mapInArrow(run, schema)
 
-    def _finder(self):
-        """A function from a text to its number of words and the scores of the words with known stems."""
-        known = ahocorasick.Automaton()
-        for stem, score in self.stems.items():
-            known.add_word(stem, (len(stem), score))
-        if self.stems:
-            known.make_automaton()
-
-        def find(text: str) -> tuple[int, list[tuple[int, float]]]:
-            words = text.lower().split()
-            line = " ".join(words)
-            best: dict[int, tuple[int, float]] = {}
-            for end, (n, score) in known.iter(line) if self.stems else ():
-                start = end + 1 - n
-                if (not start or not line[start - 1].isalnum()) and n > best.get(start, (0,))[0]:
-                    best[start] = (n, score)
-            out, at, word = [], 0, 0
-            for start in sorted(best):
-                word += line.count(" ", at, start)
-                at = start
-                # a word said again at once adds nothing
-                if (not out or out[-1][0] < word) and (not word or words[word] != words[word - 1]):
-                    out.append((word, best[start][1]))
-            return len(words), out
-
-        return find
-
 
 _PASSAGES = pa.list_(pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("log_odds", pa.float64())]))
 
