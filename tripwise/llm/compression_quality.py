@@ -34,11 +34,12 @@ FRAME_BYTES = 20
 
 
 def _dictionary(texts: DataFrame) -> bytes:
-    """Whole texts in random order, up to the size of a dictionary."""
-    size = F.octet_length("text")
-    short = texts.where(size < DICTIONARY_BYTES // 8).withColumn("_order", F.xxhash64("doc_id", F.lit(7)))
+    """Texts in random order, up to the size of a dictionary; very long ones give a part from their middle."""
+    most = DICTIONARY_BYTES // 32
+    middle = F.substring("text", F.greatest(F.lit(1), F.floor(F.length("text") / 2).cast("int") - most // 2), F.lit(most))
+    parts = texts.select(F.xxhash64("doc_id", F.lit(7)).alias("_order"), F.when(F.octet_length("text") < 4 * most, F.col("text")).otherwise(middle).alias("text"))
     out = b""
-    for row in short.orderBy("_order").select("text").toLocalIterator():
+    for row in parts.orderBy("_order").select("text").toLocalIterator():
         text = row["text"].encode() + b"\n"
         if len(out) + len(text) > DICTIONARY_BYTES:
             break

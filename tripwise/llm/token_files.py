@@ -21,6 +21,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tripwise.llm.byte_bpe import ByteBpe
 from tripwise.llm.common import staged
@@ -46,7 +47,7 @@ def _mapped(uri: str, kind: str) -> np.ndarray:
         return np.frombuffer(file.read(), kind)
 
 
-def write(documents: DataFrame, tokenizer: str, end_id: int, vocabulary: int = 50257) -> DataFrame:
+def write(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Encode ``documents`` (doc_id, text; null text counts as empty) and write their ids.
 
     Each document ends with ``end_id``.  Returns one row per file in the
@@ -55,7 +56,7 @@ def write(documents: DataFrame, tokenizer: str, end_id: int, vocabulary: int = 5
     """
     spark = documents.sparkSession
     folder = scratch_path(spark, "token-files")
-    kind = "<u2" if max(vocabulary, end_id + 1) <= 1 << 16 else "<u4"
+    kind = "<u2" if max(end_id, *Tokenizer.from_file(tokenizer).get_vocab().values()) < 1 << 16 else "<u4"
 
     def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, end = ByteBpe.of(tokenizer), np.uint32(end_id).tobytes()
