@@ -66,3 +66,26 @@ def test_passages_equal_brute_force():
         for a, b, s in found:
             assert s == pytest.approx(sum(total[a : b + 1])) and s > 0
         assert all(x[1] < y[0] for x, y in zip(found, found[1:]))
+
+
+def test_short_words_can_be_toxic(spark):
+    """A made-up word of three letters marks the toxic texts; it says nothing as the beginning of a longer word."""
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(500)] + ["zoqabcd"]
+    texts = [(k, " ".join(rng.choices(words, k=40) + ["Zoq!" if k % 3 == 0 else "zoqabcd"] * 3), int(k % 3 == 0)) for k in range(900)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    found = toxic_passages.fit(table, table.drop("text"), usable=~F.expr(HELD_OUT)).passages(table.drop("toxic"))
+    assert accuracy(found, table, "toxic") > 0.97
+
+
+def test_very_long_texts_teach_quality(spark):
+    rng = random.Random(10)
+    word = lambda letters: "".join(rng.choices(letters, k=6))
+    good, bad = [word("abcde") for _ in range(300)], [word("vwxyz") for _ in range(300)]
+    rows = [(k, " ".join(rng.choices(good if k % 2 else bad, k=25_000 if k < 40 else 50)), k % 2) for k in range(80)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = compression_quality.fit(table, table.drop("text"), usable=F.expr("doc_id < 40"))
+    assert min(len(model.good), len(model.bad)) > 10_000
+    assert accuracy(model.score(table.drop("quality")), table, "quality") > 0.97
+    assert compression_quality.fit(table.limit(0), table.drop("text")).score(table.limit(0)).count() == 0
+    assert toxic_passages.fit(table.limit(0), table.drop("text"), "quality").passages(table.limit(0)).count() == 0

@@ -70,6 +70,18 @@ def test_token_files_round_trip(odd, empty):
     assert token_files.read(token_files.write(empty, vocabulary("byte_bpe_50k.json"), 2)).count() == 0
 
 
+def test_ids_beyond_16_bits(spark, tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    letters = pre_tokenizers.ByteLevel.alphabet()
+    library = Tokenizer(models.BPE(vocab={x: 70_000 + k for k, x in enumerate(sorted(letters))}, merges=[]))
+    library.save(str(tmp_path / "high.json"))
+    df = spark.createDataFrame([(1, "ab a")], "doc_id long, text string")
+    files = token_files.write(df, str(tmp_path / "high.json"), 2)
+    assert files.first()["id_bytes"] == 4
+    assert token_files.read(files, lambda ids: int(ids[:-1].min())).first()["value"] >= 70_000
+
+
 def test_packing_is_gapless_and_tight(odd, empty):
     rows = packing.pack_documents(odd, vocabulary("byte_bpe_50k.json"), capacity=512).collect()
     places, lengths = {}, Counter()
