@@ -73,3 +73,26 @@ def test_stream_with_restart_equals_batch(spark, request, which):
     got, want = _rows(current_alerts(spark, out), cols), _rows(_batch_alerts(telemetry, zones), cols)
     assert len(want) > 0
     assert got == want
+
+
+class _State:
+    """Keeps what the state function puts in, like the stream's own state."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_a_trip_that_goes_on_after_days_still_leaves_its_zone():
+    import pandas as pd
+
+    from tripwise.streaming.alerts import alert_state_fn
+
+    hour = 3600 * 1_000_000
+    fn, state, alerts = alert_state_fn(), _State(), []
+    for trip, at, near in ((1, 0, ["depot"]), (2, 10, []), (3, 40, ["gate"]), (2, 41, []), (1, 80, [])):
+        rows = pd.DataFrame({"trip_us": [trip], "ts_us": [at * hour], "recv_us": [at * hour], "near": [near]})
+        for out in fn(("camera",), [rows], state):
+            alerts += zip(out["zone"], out["kind"], out["active"])
+    assert alerts == [("depot", "enter", True), ("gate", "enter", True), ("depot", "leave", True)]
