@@ -9,8 +9,6 @@ parameters and scalar metrics reach the driver.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
                                        LogisticRegression, NaiveBayes, RandomForestClassifier)
@@ -23,15 +21,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwise.functions.geo import has_fix
+from tripwise.operators.kernel import kernel_features, landmark_rows
 from tripwise.operators.tables import exact_percentile, hash_split, right_sized, smallest_by_hash
 from tripwise.operators.trips import ROW_KEY, kept_rows
 from tripwise.plans.policies import DEFAULT_SEED, DEFAULT_TEST_SHARE, ID, LABEL, Preparation, policies, undersampled
 from tripwise.plans.scores import driver_score
-from tripwise.session import scratch_path, ship_by_value
+from tripwise.session import scratch_path
 from tripwise.sources import load
 
-ship_by_value(__name__)
-
 CLUSTER_NAMES = ["Best", "Good", "Fair", "Bad"]
 
 
@@ -77,14 +74,17 @@ def scaled_driver_clustering(spark: SparkSession, base_dir: str, k: int = 4, see
 # ------------------------------------------------------------------ policy features
 
 def policy_training(spark: SparkSession, base_dir: str, test_share: float = DEFAULT_TEST_SHARE,
-                    seed: int = DEFAULT_SEED) -> tuple[DataFrame, list[str]]:
+                    seed: int = DEFAULT_SEED, balanced: bool = False) -> tuple[DataFrame, list[str]]:
     """Prepared policies with ``features`` (vector), ``label`` and ``part`` (train/test).
 
     The preparation is learned from the training part alone.  Policies of a
-    part that are equal in all but their id count once.
+    part that are equal in all but their id count once.  If ``balanced``, the
+    training part has as many policies of either class.
     """
     split = hash_split(policies(spark, base_dir), ID, test_share, seed)
     split = split.groupBy(*[c for c in split.columns if c != ID]).agg(F.min(ID).alias(ID))
+    if balanced:
+        split = undersampled(split.where("part = 'train'"), seed).unionByName(split.where("part = 'test'"))
     preparation = Preparation(split.where("part = 'train'").drop("part"))
     data = _assembled(split, preparation)
     return right_sized(data, data.count(), 8 * (len(preparation.columns()) + 4)), preparation.columns()
@@ -151,8 +151,8 @@ def accuracy(predictions: DataFrame, col: str = "prediction") -> float:
 
 
 def bagged_trees(spark: SparkSession, base_dir: str, n_trees: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Bagged decision trees (all features per split) and test error by ensemble size."""
-    data, _ = policy_training(spark, base_dir)
+    """Bagged decision trees (all features per split), trained on as many policies of either class: test error by ensemble size."""
+    data, _ = policy_training(spark, base_dir, balanced=True)
     data = data.persist()
     train, test = data.where("part = 'train'"), data.where("part = 'test'")
     forest = RandomForestClassifier(numTrees=n_trees, featureSubsetStrategy="all", subsamplingRate=1.0,
@@ -176,8 +176,8 @@ def bagged_trees(spark: SparkSession, base_dir: str, n_trees: int = 20, seed: in
 
 
 def linear_svm(spark: SparkSession, base_dir: str, cs: tuple = (0.01, 0.1, 1.0, 10.0)) -> DataFrame:
-    """Linear SVM for each regularisation constant C: train and test error."""
-    data, _ = policy_training(spark, base_dir)
+    """Linear SVM for each regularisation constant C, trained on as many policies of either class: train and test error."""
+    data, _ = policy_training(spark, base_dir, balanced=True)
     data = data.persist()
     train, test = data.where("part = 'train'"), data.where("part = 'test'")
     n = train.count()
@@ -189,45 +189,37 @@ def linear_svm(spark: SparkSession, base_dir: str, cs: tuple = (0.01, 0.1, 1.0,
     return spark.createDataFrame(rows, "c double, train_error double, test_error double")
 
 
-def _rff(features: DataFrame, dim: int, gamma: float, seed: int) -> DataFrame:
-    """Random Fourier features approximating an RBF kernel exp(-gamma |x - y|^2)."""
-    size = len(features.select("features").first()["features"])
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(size, dim))
-    b = rng.uniform(0.0, 2.0 * np.pi, size=dim)
-    scale = np.sqrt(2.0 / dim)
-    base = features.withColumn("_x", vector_to_array("features"))
-    keep = [c for c in base.columns if c not in ("features", "_x")]
+def standardised(data: DataFrame) -> DataFrame:
+    """``features`` with mean 0 and variance 1 in the training part."""
+    scaler = StandardScaler(inputCol="features", outputCol="_scaled", withMean=True, withStd=True).fit(data.where("part = 'train'"))
+    return scaler.transform(data).drop("features").withColumnRenamed("_scaled", "features")
 
-    def project(batches):
-        for pdf in batches:
-            x = np.vstack(pdf["_x"].to_numpy()) if len(pdf) else np.zeros((0, size))
-            z = scale * np.cos(x @ w + b)
-            out = pdf[keep].copy()
-            out["_z"] = list(z)
-            yield out
 
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in base.select(*keep).schema.fields)
-    projected = base.mapInPandas(project, f"{schema}, _z array<double>")
-    return projected.withColumn("features", array_to_vector("_z")).drop("_z")
+def _rbf_errors(data: DataFrame, c: float, gamma: float, landmarks: int, seed: int) -> tuple[float, float]:
+    """Train and test error of an RBF-kernel SVM on standardised ``data``."""
+    marks = landmark_rows(data.where("part = 'train'"), ID, landmarks, seed)
+    mapped = kernel_features(data, marks, gamma).persist()
+    train, test = mapped.where("part = 'train'"), mapped.where("part = 'test'")
+    model = LinearSVC(regParam=1.0 / (c * train.count()), maxIter=50, standardization=False).fit(train)
+    errors = 1 - accuracy(model.transform(train)), 1 - accuracy(model.transform(test))
+    mapped.unpersist()
+    return errors
 
 
-def rbf_svm(spark: SparkSession, base_dir: str, c: float = 1.0, gamma: float = 0.01, dim: int = 200,
+def rbf_svm(spark: SparkSession, base_dir: str, c: float = 1.0, gamma: float = 0.01, landmarks: int = 200,
             seed: int = DEFAULT_SEED) -> DataFrame:
-    """RBF-kernel SVM via random Fourier features and a linear SVM: train/test error."""
-    data, _ = policy_training(spark, base_dir)
-    mapped = _rff(data, dim, gamma, seed).persist()
-    train, test = mapped.where("part = 'train'"), mapped.where("part = 'test'")
-    n = train.count()
-    model = LinearSVC(regParam=1.0 / (c * n), maxIter=50).fit(train)
-    rows = [(float(c), float(gamma), dim, 1 - accuracy(model.transform(train)), 1 - accuracy(model.transform(test)))]
-    mapped.unpersist()
-    return spark.createDataFrame(rows, "c double, gamma double, dim int, train_error double, test_error double")
+    """RBF-kernel SVM on standardised features, trained on as many policies of either class: train and test error.
+
+    The kernel is taken between each policy and ``landmarks`` training policies.
+    """
+    data = standardised(policy_training(spark, base_dir, balanced=True)[0].persist())
+    rows = [(float(c), float(gamma), landmarks, *_rbf_errors(data, c, gamma, landmarks, seed))]
+    return spark.createDataFrame(rows, "c double, gamma double, landmarks int, train_error double, test_error double")
 
 
 def cross_validated_score(spark: SparkSession, base_dir: str, folds: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Ten-fold cross-validated accuracy of a decision tree on the training policies."""
-    data, _ = policy_training(spark, base_dir)
+    """Ten-fold cross-validated accuracy of a decision tree on training policies, as many of either class."""
+    data, _ = policy_training(spark, base_dir, balanced=True)
     train = data.where("part = 'train'").persist()
     tree = DecisionTreeClassifier(maxDepth=5, seed=seed)
     grid = ParamGridBuilder().addGrid(tree.maxDepth, [5]).build()
@@ -241,31 +233,35 @@ def cross_validated_score(spark: SparkSession, base_dir: str, folds: int = 10, s
                                  "model string, folds int, mean_accuracy double, std_accuracy double")
 
 
-def svm_grid_top(spark: SparkSession, base_dir: str, n_top: int = 3, folds: int = 3,
-                 seed: int = DEFAULT_SEED) -> DataFrame:
-    """Grid search over linear-SVM settings; the top n by mean cross-validated accuracy."""
-    data, _ = policy_training(spark, base_dir)
-    train = data.where("part = 'train'").persist()
-    svm = LinearSVC(maxIter=30)
-    grid = (ParamGridBuilder().addGrid(svm.regParam, [0.001, 0.01, 0.1, 1.0])
-            .addGrid(svm.standardization, [True, False]).build())
-    cv = CrossValidator(estimator=svm, estimatorParamMaps=grid, numFolds=folds, seed=seed,
+def svm_grid_top(spark: SparkSession, base_dir: str, n_top: int = 3, folds: int = 3, cs: tuple = (0.1, 1.0, 10.0),
+                 gammas: tuple = (0.001, 0.01, 0.1), landmarks: int = 100, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Linear and RBF-kernel SVMs for each C and gamma; the top n by mean cross-validated accuracy.
+
+    They are compared on training policies, as many of either class.
+    """
+    data = standardised(policy_training(spark, base_dir, balanced=True)[0].persist())
+    fold = F.pmod(F.xxhash64(ID, F.lit(seed)), F.lit(folds)).cast("int")
+    train = data.where("part = 'train'").withColumn("fold", fold).persist()
+    n, marks = train.count(), landmark_rows(train, ID, landmarks, seed)
+    svm = LinearSVC(maxIter=30, standardization=False)
+    grid = ParamGridBuilder().addGrid(svm.regParam, [1.0 / (c * n) for c in cs]).build()
+    cv = CrossValidator(estimator=svm, estimatorParamMaps=grid, numFolds=folds, foldCol="fold", parallelism=len(cs),
                         evaluator=MulticlassClassificationEvaluator(metricName="accuracy"))
-    model = cv.fit(train)
     rows = []
-    for params, mean, std in zip(grid, model.avgMetrics, model.stdMetrics or [None] * len(grid)):
-        desc = ", ".join(f"{p.name}={v}" for p, v in params.items())
-        rows.append((desc, float(mean), None if std is None else float(std)))
-    train.unpersist()
+    for gamma in (None, *gammas):
+        mapped = train if gamma is None else kernel_features(train, marks, gamma).persist()
+        model = cv.fit(mapped)
+        kernel = "kernel=linear" if gamma is None else f"kernel=rbf, gamma={gamma}"
+        rows += [(f"{kernel}, C={c}", float(mean), float(std)) for c, mean, std in zip(cs, model.avgMetrics, model.stdMetrics)]
+        mapped.unpersist()
     table = spark.createDataFrame(rows, "params string, mean_score double, std_score double")
     ranked = table.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("mean_score"), "params")))
     return ranked.where(F.col("rank") <= n_top).select("rank", "params", "mean_score", "std_score")
 
 
 def classifier_bakeoff(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Nine classifier families trained on one split: train and test accuracy of each."""
-    data, _ = policy_training(spark, base_dir)
-    data = data.persist()
+    """Nine classifier families trained on the same policies, as many of either class: train and test accuracy of each."""
+    data = standardised(policy_training(spark, base_dir, balanced=True)[0].persist()).persist()
     train, test = data.where("part = 'train'"), data.where("part = 'test'")
     n = train.count()
     models = {
@@ -283,10 +279,8 @@ def classifier_bakeoff(spark: SparkSession, base_dir: str, seed: int = DEFAULT_S
     rows.append(("naive_bayes", accuracy(nb.transform(train)), accuracy(nb.transform(test))))
     knn = knn_predictions(train, test, 5)
     rows.append(("knn_5", accuracy(knn_predictions(train, train, 5)), accuracy(knn)))
-    rff = rbf_svm(spark, base_dir).first()
-    rows.append(("rbf_svm", 1 - rff["train_error"], 1 - rff["test_error"]))
-    ada = adaboost(spark, base_dir, rounds=20).first()
-    rows.append(("adaboost", ada["train_accuracy"], ada["test_accuracy"]))
+    rows.append(("rbf_svm", *[1 - e for e in _rbf_errors(data, 1.0, 0.01, 200, seed)]))
+    rows.append(("adaboost", *_boosted(data, 20)[1:]))
     data.unpersist()
     return spark.createDataFrame(rows, "model string, train_accuracy double, test_accuracy double")
 
@@ -326,20 +320,24 @@ def knn_classify(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
 
 # ------------------------------------------------------------------ boosting
 
-def adaboost(spark: SparkSession, base_dir: str, rounds: int = 300, bins: int = 32,
-             checkpoint_every: int = 10) -> DataFrame:
-    """Multi-class AdaBoost (SAMME) with decision stumps: rounds kept, train and test accuracy."""
+def _boosted(data: DataFrame, rounds: int, bins: int = 32, checkpoint_every: int = 10) -> tuple:
+    """Rounds kept, train and test accuracy of AdaBoost on ``data``."""
     from tripwise.operators.boosting import adaboost_predictions, fit_adaboost
 
-    data, _ = policy_training(spark, base_dir)
-    data = data.persist()
     stumps = fit_adaboost(data.where("part = 'train'"), rounds, bins, checkpoint_every)
     scored = adaboost_predictions(data, stumps, [ID, "label", "part"])
     acc = scored.groupBy("part").agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"))
     by_part = {r["part"]: float(r["a"]) for r in acc.collect()}
+    return len(stumps.alpha), by_part.get("train"), by_part.get("test")
+
+
+def adaboost(spark: SparkSession, base_dir: str, rounds: int = 300, bins: int = 32,
+             checkpoint_every: int = 10) -> DataFrame:
+    """Multi-class AdaBoost (SAMME) with decision stumps: rounds kept, train and test accuracy."""
+    data = policy_training(spark, base_dir)[0].persist()
+    row = _boosted(data, rounds, bins, checkpoint_every)
     data.unpersist()
-    return spark.createDataFrame([(len(stumps.alpha), by_part.get("train"), by_part.get("test"))],
-                                 "rounds int, train_accuracy double, test_accuracy double")
+    return spark.createDataFrame([row], "rounds int, train_accuracy double, test_accuracy double")
 
 
 # ------------------------------------------------------------------ PCA and sampling
