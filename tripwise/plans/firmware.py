@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripwise.functions.codes import firmware_of
+from tripwise.functions.geo import has_fix
+from tripwise.operators.trips import TRIP_KEY, kept_rows
 from tripwise.sources import load
 
 DOWNLOAD_KEY = ["camera_id", "job_id", "ota_start_time"]
@@ -120,3 +123,33 @@ def firmware_rollout(spark: SparkSession, base_dir: str) -> DataFrame:
     unproven = F.coalesce((F.col("status") == "SUCCEEDED") & (F.col("complete") == 0), F.lit(False))
     return out.select(*key, "status", "decision", "downloads", "complete", "best_percent", "finished_at",
                       unproven.alias("unproven"))
+
+
+def firmware_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lost fixes and trips without an end before and after each change of firmware, per pair of versions.
+
+    A change joins the unbroken runs of a camera's trips on the old and on the
+    new version.  Trips without a version are left out.  Telemetry is reduced
+    to one row per trip first, so windows over a camera only see its trips.
+    """
+    trips = kept_rows(load(spark, base_dir, "telemetry")).groupBy(*TRIP_KEY).agg(
+        firmware_of(F.min_by("version", "time_stamp")).alias("firmware"),
+        F.count("*").alias("rows"), F.count_if(~has_fix()).alias("lost"),
+        F.when(F.bool_or(F.col("event") == "end"), 0).otherwise(1).alias("open")).where("firmware != ''")
+
+    in_time = Window.partitionBy("camera_id").orderBy("trip_start")
+    changed = (F.lag("firmware").over(in_time) != F.col("firmware")).cast("int")
+    trips = trips.withColumn("changed", F.coalesce(changed, F.lit(0))).withColumn("run", F.sum("changed").over(in_time))
+    totals = ["trips", "rows", "lost", "open"]
+    runs = trips.groupBy("camera_id", "run", "firmware").agg(F.count("*").alias("trips"), *[F.sum(c).alias(c) for c in totals[1:]])
+
+    before = F.lag(F.struct("firmware", *totals)).over(Window.partitionBy("camera_id").orderBy("run"))
+    updates = runs.withColumn("before", before).where("before is not null")
+    share = lambda part, whole: F.sum(part) / F.sum(whole)
+    # shares of one camera are compared as whole numbers: a / b < c / d where a * d < c * b
+    now, then = F.col("lost") * F.col("before.rows"), F.col("before.lost") * F.col("rows")
+    return updates.groupBy(F.col("before.firmware").alias("from_firmware"), F.col("firmware").alias("to_firmware")).agg(
+        F.count("*").alias("updates"), F.count_distinct("camera_id").alias("cameras"),
+        share("before.lost", "before.rows").alias("lost_before"), share("lost", "rows").alias("lost_after"),
+        share("before.open", "before.trips").alias("open_before"), share("open", "trips").alias("open_after"),
+        F.count_if(now < then).alias("better"), F.count_if(now > then).alias("worse"))
