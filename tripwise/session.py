@@ -60,8 +60,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for lineage cuts.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting is used as
-    is.  Only when it is unset (a local session) a fresh private folder is
-    created for this process.
+    is.  A local session without it gets a fresh private folder.  On a cluster
+    executors could not share such a folder, so the setting is required there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -71,6 +71,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return configured
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="tripwise-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return local
