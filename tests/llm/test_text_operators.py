@@ -259,6 +259,14 @@ def test_line_rules_keep_prose_and_drop_menus(spark):
     assert found == {0: (True, prose), 1: (False, ""), 2: (True, prose)}
 
 
+@pytest.mark.parametrize("end", [".", "?»", "…", "。」", "।", "॥", "؟", "۔", "։", "።", "။", "។"])
+def test_line_rules_know_the_ends_of_sentences(spark, end):
+    rng = random.Random(5)
+    text = "\n".join(" ".join("".join(rng.choices("अआइدرسαβγ", k=5)) for _ in range(25)) + end for _ in range(4))
+    found = line_rules.clean_lines(spark.createDataFrame([(0, text)], "doc_id long, text string")).first()
+    assert found["kept"] and found["cleaned"] == text
+
+
 def test_later_passages_go(spark, odd, empty):
     long = " ".join(f"w{k}" for k in range(50))
     texts = ["a\nb\nc\nd", "x\n a\nb\n\nc\ny", f"{long}\nz", f"q\n{long}", "a\nb", None, "r\nr\nr\nr\nr"]

@@ -20,8 +20,10 @@ SPACE = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Phrases of page furniture and licence notices, lower case.
 BOILERPLATE = ["all rights reserved", "cookie policy", "enable javascript", "licensed under", "lorem ipsum", "privacy policy", "released under the", "terms of service", "terms of use"]
-#: Marks that end a sentence, and closing quotes or brackets that may follow them.
-SENTENCE_END = r"""[.!?…。？！:;]["'”’»)\]]*$"""
+#: Marks that end a sentence in Latin, Greek and Cyrillic, East Asian, Indic, Arabic, Armenian, Ethiopic, Burmese and Khmer text.
+END_MARKS = ".!?…:;" "。｡？！．：；" "।॥" "؟۔؛" "։՞՜" "።፧" "။" "។៕"
+#: The same with closing quotes or brackets that may follow them.
+SENTENCE_END = rf"""[{END_MARKS}]["'”’“»›)\]」』）】]*$"""
 #: Lines with fewer words may end without a mark, as headings and list items do.
 LONG_LINE_WORDS = 20
 #: Share of a line's words that may be separators or carry noise marks.
