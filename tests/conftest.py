@@ -41,3 +41,10 @@ def odd_dir() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd tables")
     return path
+
+
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    """Streams take one file at a time, so that small tables pass through several batches."""
+    from tripwise.streaming import feeds
+    monkeypatch.setattr(feeds, "BATCH_BYTES", 1)

@@ -55,3 +55,9 @@ def test_bad_messages_go_to_quarantine(spark, folders, tmp_path):
     messages = load(spark, folders, "sensor_messages")
     assert bad == devices.bad_messages(messages).count()
     assert bad + good == messages.count()
+
+
+def test_small_files_share_a_batch(spark, folders, tmp_path, monkeypatch):
+    monkeypatch.undo()  # the size of batches as it is outside of tests
+    feeds.run_ota_progress_stream(spark, folders, f"{tmp_path}/state", f"{tmp_path}/checkpoint")
+    assert [d for d in os.listdir(tmp_path / "state") if d.startswith("batch=")] == ["batch=0"]

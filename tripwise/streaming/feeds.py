@@ -25,14 +25,20 @@ from tripwise.session import scratch_path
 from tripwise.sources import is_folder, load, table_path
 from tripwise.sources.schemas import TABLE_SCHEMAS
 
+#: New files that one batch of a stream takes, in bytes.
+BATCH_BYTES = 1 << 30
 JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 FIX_SCHEMA = ("camera_id string, fix_time timestamp, lat double, lon double, "
               "speed_knots double, speed_kmh double")
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of table ``name``: the files of its folder as they come, or its one file."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+def table_stream(spark: SparkSession, base_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """Stream of table ``name``: the files of its folder as they come, or its one file.
+
+    A batch takes new files of up to ``batch_bytes`` in all, at least one: every
+    batch has a cost of its own, however small its files are.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes or BATCH_BYTES)
     path = table_path(base_dir, name)
     if is_folder(spark, path):
         return reader.parquet(path)
