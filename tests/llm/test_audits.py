@@ -5,6 +5,8 @@ import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +58,22 @@ def test_sources_equal_plain_counts(spark):
     assert source_divergence.audit(df.limit(0)).count() == 0
 
 
+def test_terms_are_found_by_hash(monkeypatch):
+    terms = [f"en {w}" for w in ("road", "car", "é", "")]
+    seen = []
+
+    def hashes(values, key):  # under the first key, two terms share a hash
+        seen.append(key)
+        return np.array([hash(v) if key != seen[0] else len(v) for v in values.to_pylist()]).astype(np.uint64)
+
+    monkeypatch.setattr(source_divergence, "_hashes", hashes)
+    known = source_divergence._by_hash([*terms, "en bus"])
+    asked = pa.array([*terms, "en rail", "fr road"], pa.large_string())
+    numbers = source_divergence._numbers(asked, *known)
+    assert known[2] != seen[0] and (numbers[4:] == -1).all()
+    assert known[0].take(pa.array(numbers[:4])).to_pylist() == terms
+
+
 def test_sources_in_small_tiles(spark, monkeypatch):
     monkeypatch.setattr(source_divergence, "TILE", 8)
     rows = [("x", f"s{k % 5}", " ".join(chr(97 + (k * j) % 26) for j in range(k % 9))) for k in range(100)]

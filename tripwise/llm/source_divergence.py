@@ -11,10 +11,12 @@ language, in tiles of some terms by all sources.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,7 +70,28 @@ def _terms(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(run, "terms array<string>")
 
 
-def _summed_vectors(documents: DataFrame, vocabulary: pa.Array) -> DataFrame:
+def _hashes(terms: pa.Array, key: str) -> np.ndarray:
+    return hash_array(terms.to_numpy(zero_copy_only=False), hash_key=key, categorize=False)
+
+
+def _by_hash(terms: list[str]) -> tuple[pa.Array, np.ndarray, str]:
+    """Different ``terms`` in the order of their hashes, these hashes, and a key that gives each term its own."""
+    vocabulary = pa.array(terms, pa.large_string())
+    for key in map("{:016d}".format, count()):
+        hashes = _hashes(vocabulary, key)
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        if (hashes[1:] != hashes[:-1]).all():
+            return vocabulary.take(pa.array(order)), hashes, key
+
+
+def _numbers(terms: pa.Array, vocabulary: pa.Array, hashes: np.ndarray, key: str) -> np.ndarray:
+    """The places of ``terms`` in a vocabulary of ``_by_hash``, -1 for others; its size hardly matters for the time."""
+    at = np.minimum(np.searchsorted(hashes, _hashes(terms, key)), len(hashes) - 1)
+    return np.where(np.asarray(pc.equal(vocabulary.take(pa.array(at)), terms)), at, -1)
+
+
+def _summed_vectors(documents: DataFrame, vocabulary: tuple[pa.Array, np.ndarray, str]) -> DataFrame:
     """lang, source, number and count: the documents' sparse count vectors, summed by source within each partition."""
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -88,10 +111,11 @@ def _summed_vectors(documents: DataFrame, vocabulary: pa.Array) -> DataFrame:
         sums: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in _parts(batches):
             words, rows = _words(batch)
-            numbers = pc.index_in(words, value_set=shared.value)
-            kept = np.asarray(numbers.is_valid())
+            words = words.dictionary_encode()
+            numbers = _numbers(words.dictionary, *shared.value)[np.asarray(words.indices)]
+            kept = numbers >= 0
             # a document's vector: row and number of each term that it has, and how often
-            entries, counts = np.unique(rows[kept] << 32 | np.asarray(numbers.drop_null()), return_counts=True)
+            entries, counts = np.unique(rows[kept] << 32 | numbers[kept], return_counts=True)
             group = np.array([groups.setdefault(g, len(groups)) for g in zip(batch["lang"].to_pylist(), batch["source"].to_pylist())], np.int64)
             sums.append((group[entries >> 32] << 32 | entries & 0xFFFFFFFF, counts))
             if sum(len(k) for k, _ in sums) > HELD:
@@ -112,9 +136,9 @@ def _counts(documents: DataFrame, least_documents: int) -> DataFrame:
     # texts have no empty term, so these rows only keep the vocabulary from being empty, which the fit would refuse
     some = spark.range(least_documents).select(F.array(F.lit("")).alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(least_documents), vocabSize=2**31 - 1).fit(_terms(documents).unionByName(some))
-    vocabulary = pa.array(model.vocabulary, pa.large_string())
+    vocabulary = _by_hash(model.vocabulary)
     sums = _summed_vectors(documents, vocabulary).groupBy("lang", "source", "number").agg(F.sum("count").alias("count"))
-    known = spark.createDataFrame(pa.table({"number": pa.array(np.arange(len(vocabulary)), pa.int32()), "term": vocabulary.cast(pa.string())}))
+    known = spark.createDataFrame(pa.table({"number": pa.array(np.arange(len(vocabulary[0])), pa.int32()), "term": vocabulary[0].cast(pa.string())}))
     return sums.join(known, "number").withColumn("term", F.substring_index("term", " ", -1)).where("term != ''")
 
 
