@@ -2,12 +2,14 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from tripwise.operators.kernel import kernel_features, landmark_rows, radial_kernel
+from tripwise.operators.kernel import _projected, kernel_features, landmark_rows, radial_kernel
 from tripwise.plans import models
 
 
@@ -23,6 +25,21 @@ def test_inner_products_are_the_kernel(spark):
     assert radial_kernel(x[:1], x[1:2], 0.3)[0, 0] == pytest.approx(math.exp(-0.3 * sum((x[0] - x[1]) ** 2)))
 
 
+def test_memory_is_that_of_a_few_rows():
+    """A batch of many wide rows is never copied or compared as a whole."""
+    x = np.random.default_rng(2).normal(size=(10_000, 200))
+    batch = pa.record_batch([pa.array(range(len(x))), pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * 200, x.ravel())], ["id", "features"])
+    marks, weights, at = x[:100].copy(), np.eye(100), 0
+    tracemalloc.start()
+    for found in _projected(marks, weights, 0.01)([batch]):
+        first = found["features"][0].as_py()
+        assert first == pytest.approx(radial_kernel(x[at:at + 1], marks, 0.01)[0]) and found["id"][0].as_py() == at
+        at += len(found)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert at == len(x) and peak < x.nbytes / 2
+
+
 def test_a_ring_needs_the_kernel(spark, tmp_path):
     rng = random.Random(8)
     rows = []
