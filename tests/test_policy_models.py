@@ -54,6 +54,12 @@ def test_test_rows_teach_nothing(spark, tmp_path):
     assert all(own == pytest.approx(rows[1][k], rel=1e-9) for k, own in rows[0].items())
 
 
+def test_training_rows_are_found_once(spark, tmp_path):
+    """What reads the training rows again doesn't read the policies and look for equal ones again."""
+    data, _ = models.policy_training(spark, _table(spark, tmp_path), balanced=True)
+    assert data.inputFiles() == [] and data.count() > 0
+
+
 def test_undersample_and_scaling(spark, tmp_path):
     base = _table(spark, tmp_path)
     known = {r["policy_id"]: r for r in load(spark, base, "policies").collect()}
