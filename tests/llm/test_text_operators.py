@@ -294,3 +294,20 @@ def test_later_runs_of_words_go_from_long_lines(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.remove_repeated_passages(df).collect()}
     assert [found[k] for k in range(len(texts))] == expected
+
+
+def test_only_runs_that_may_repeat_are_compared(spark):
+    rng = random.Random(6)
+    new = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    texts = []
+    for _ in range(20):
+        short, copied, tabbed = new(30), " ".join(new(200)), "\t".join(new(60))
+        texts += [" ".join(new(100) + short + new(100)), " ".join(new(100) + short + new(100)), copied, copied, tabbed, f"x\n{tabbed}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    covered = spark.createDataFrame([(k, [0]) for k in range(3, len(texts), 6)], "doc_id long, _covered array<int>")
+    runs = line_dedup._runs(df, covered)
+    compared = Counter(r["doc_id"] % 6 for r in runs.collect())
+    # thirty shared words: hardly any run has no other marked word; lines whose copy goes as a whole: none; lines without spaces: all eleven runs
+    assert compared[0] + compared[1] < 200 and compared[2] + compared[3] == 0 and compared[4] == compared[5] == 20 * 11
+    found = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_passages(df).collect()}
+    assert [found[k] for k in range(len(texts))] == [{3: "", 5: "x"}.get(k % 6, text) for k, text in enumerate(texts)]

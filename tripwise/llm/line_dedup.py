@@ -8,8 +8,8 @@ Later ones mark the lines they cover, and the merged marks are removed.
 In the long lines that stay, every run of fifty words is a window, too, and
 only the words of later occurrences go.  Few runs can repeat: two equal ones
 hold the same marked words, since the word itself decides whether it is marked,
-so only runs around a marked word whose next words occur twice are compared.
-Where marked words are too far apart, all words count as marked.
+so a run is compared only if the words after each of its marked words occur
+twice.  For a run without a marked word, its own first words must occur twice.
 """
 
 from __future__ import annotations
@@ -23,9 +23,11 @@ from tripwise.llm.common import discard, staged
 
 WINDOW_LINES = 3
 LONG_WORDS = 50
-#: Words that are looked up from a marked word on, itself included, and the places in a run where they can begin.
+#: Words that are looked up together (a probe), from a marked word on, and the places in a run where they can begin.
 PROBE_WORDS = 16
 PROBE_PLACES = LONG_WORDS - PROBE_WORDS + 1
+#: Words that are hashed together before the hashes of a run's parts are.
+PART_WORDS = 5
 
 _BLANK = " \t\n\u000b\f\r"
 
@@ -35,11 +37,24 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _trimmed(line: Column) -> Column:
+    blank_edge = F.lit(False)
+    for blank in _BLANK:
+        blank_edge = blank_edge | line.startswith(blank) | line.endswith(blank)
+    return F.when(blank_edge, F.btrim(line, F.lit(_BLANK))).otherwise(line)
+
+
 def _windows(documents: DataFrame) -> DataFrame:
     """One row per window: doc_id, from_line, to_line and a 128-bit hash of the trimmed lines."""
-    trimmed = F.transform(F.split("text", "\n"), lambda line, k: F.struct(k.alias("at"), F.btrim(line, F.lit(_BLANK)).alias("line")))
+    trimmed = F.transform(F.split("text", "\n"), lambda line, k: F.struct(k.alias("at"), _trimmed(line).alias("line")))
     spoken = F.filter(trimmed, lambda x: x["line"] != "")
-    counted = F.transform(spoken, lambda x: F.struct(x["at"], x["line"], (F.length(x["line"]) - F.length(F.replace(x["line"], F.lit(" "))) + 1).alias("words")))
+
+    def count(line: Column) -> Column:
+        """Words of ``line``; of a long one, only that they are enough."""
+        long = F.octet_length(F.substring_index(line, " ", LONG_WORDS - 1)) < F.octet_length(line)
+        return F.when(long, LONG_WORDS).otherwise(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1)
+
+    counted = F.transform(spoken, lambda x: F.struct(x["at"], x["line"], count(x["line"]).alias("words")))
     lines = documents.select("doc_id", counted.alias("lines"))
 
     def window(x: Column, k: Column) -> Column:
@@ -54,55 +69,75 @@ def _windows(documents: DataFrame) -> DataFrame:
     return found.select("doc_id", "w.*")
 
 
-def _words(line: Column) -> Column:
-    return F.split(F.btrim(line, F.lit(_BLANK)), f"[{_BLANK}]+")
+def _word_hashes(line: Column) -> Column:
+    """A hash of each word of ``line``."""
+    # splitting at one character is much faster than at a pattern, and few lines have other blanks than spaces
+    other_blanks = line.contains("\t") | line.contains("\u000b") | line.contains("\f") | line.contains("\r")
+    by_pattern = F.split(F.btrim(line, F.lit(_BLANK)), f"[{_BLANK}]+")
+    words = F.when(other_blanks, by_pattern).otherwise(F.array_remove(F.split(line, " "), ""))
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _probes(documents: DataFrame) -> DataFrame:
-    """doc_id, line, word and a hash of the next words for each marked word of the long lines."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.length("text") >= 2 * LONG_WORDS - 1)
+def _marked(word_hash: Column) -> Column:
+    return word_hash.bitwiseAND(F.lit(7)) == 0
 
-    def probes(words: Column) -> Column:
-        last = F.size(words) - PROBE_WORDS
-        marked = F.array_compact(F.transform(words, lambda w, k: F.when((F.xxhash64(w).bitwiseAND(F.lit(7)) == 0) & (k <= last), k)))
 
-        def filled(edges: Column) -> Column:
-            following = lambda k: F.get(edges, k + 1)
-            return F.flatten(F.transform(edges, lambda a, k: F.when(following(k) - a > PROBE_PLACES, F.sequence(a, following(k) - 1)).otherwise(F.array(a))))
+def _starts_without(places: Column, words: Column) -> Column:
+    """First words of all runs in ``words`` that have none of the sorted ``places`` where probes can begin."""
+
+    def between(edges: Column) -> Column:
+        following = lambda k: F.get(edges, k + 1)
+        starts = lambda a, k: F.when(following(k) - a > PROBE_PLACES, F.sequence(a + 1, following(k) - PROBE_PLACES)).otherwise(F.array().cast("array<int>"))
+        return F.flatten(F.transform(edges, starts))
 
-        places = F.filter(_bound(F.concat(F.array(F.lit(-1)), marked, F.array(last + 1)), filled), lambda k: (k >= 0) & (k <= last))
-        found = F.transform(places, lambda k: F.struct(k.alias("word"), F.xxhash64(F.slice(words, k + 1, PROBE_WORDS)).alias("probe")))
-        return F.when(F.size(words) >= LONG_WORDS, found)
+    return _bound(F.concat(F.array(F.lit(-1)), places, F.array(F.size(words) - PROBE_WORDS + 1)), between)
+
+
+def _probe_places(words: Column) -> Column:
+    """The marked words, then the first words of the runs without any."""
+    marked = F.filter(F.sequence(F.lit(0), F.size(words) - PROBE_WORDS), lambda k: _marked(F.get(words, k)))
+    return _bound(marked, lambda places: F.concat(places, _starts_without(places, words)))
+
+
+def _probes(documents: DataFrame, covered: DataFrame) -> DataFrame:
+    """doc_id, line, word and a hash of the next words for each place where a probe begins in the long lines that are not ``covered``."""
+    lines = documents.join(covered, "doc_id", "left").select("doc_id", "_covered", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = lines.where((F.octet_length("text") >= 2 * LONG_WORDS - 1) & ~F.coalesce(F.array_contains("_covered", F.col("line")), F.lit(False)))
+
+    def probes(words: Column) -> Column:
+        probe = lambda k: F.xxhash64(*[F.get(words, k + n) for n in range(PROBE_WORDS)])
+        return F.when(F.size(words) >= LONG_WORDS, F.transform(_probe_places(words), lambda k: F.struct(k.alias("word"), probe(k).alias("probe"))))
 
-    found = lines.select("doc_id", "line", F.explode(_bound(_words(F.col("text")), probes)).alias("p"))
+    found = lines.select("doc_id", "line", F.explode(_bound(_word_hashes(F.col("text")), probes)).alias("p"))
     return found.select("doc_id", "line", "p.*")
 
 
 def _runs(documents: DataFrame, covered: DataFrame) -> DataFrame:
     """doc_id, line, word and a 128-bit hash of each run of words that may repeat, outside the ``covered`` lines."""
-    probes = staged(_probes(documents), "word-probes")
+    probes = staged(_probes(documents, covered), "word-probes")
     twice = probes.groupBy("probe").agg(F.count("*").alias("times")).where("times > 1").select("probe")
-    asked = probes.join(twice, "probe").groupBy("doc_id", "line").agg(F.sort_array(F.collect_list("word")).alias("words"))
-    asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("line", "words")).alias("asked")).join(covered, "doc_id", "left")
-    asked = asked.select("doc_id", F.filter("asked", lambda x: ~F.coalesce(F.array_contains("_covered", x["line"]), F.lit(False))).alias("asked"))
-    asked = staged(asked.where(F.size("asked") > 0), "shared-probes")
+    asked = probes.join(twice, "probe").groupBy("doc_id", "line").agg(F.collect_list("word").alias("words"))
+    asked = staged(asked.groupBy("doc_id").agg(F.collect_list(F.struct("line", "words")).alias("asked")), "shared-probes")
     discard(probes)
 
-    with_text = lambda lines: F.transform("asked", lambda x: F.struct(x["line"].alias("line"), x["words"].alias("near"), F.get(lines, x["line"]).alias("text")))
+    with_text = lambda lines: F.transform("asked", lambda x: F.struct(x["line"].alias("line"), x["words"].alias("shared"), F.get(lines, x["line"]).alias("text")))
     lines = documents.select("doc_id", "text").join(asked, "doc_id").select("doc_id", F.explode(_bound(F.split("text", "\n"), with_text)).alias("x")).select("doc_id", "x.*")
 
     def runs(words: Column) -> Column:
-        def starts(at: Column, k: Column) -> Column:
-            low = F.greatest(F.lit(0), at - PROBE_PLACES + 1, F.get("near", k - 1) + 1)
-            high = F.least(at, F.size(words) - LONG_WORDS)
-            return F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+        def starts(single: Column) -> Column:
+            """First words of the runs whose probes all occur twice."""
+            marked = F.filter(single, lambda k: _marked(F.get(words, k)))
+            return F.array_except(_starts_without(marked, words), single)
 
-        def hashed(k: Column) -> Column:
-            return _bound(F.slice(words, k + 1, LONG_WORDS), lambda run: F.struct(k.alias("word"), F.xxhash64(run).alias("h1"), F.xxhash64(F.lit("second"), run).alias("h2")))
+        def hashed(found: Column) -> Column:
+            parts = F.transform(words, lambda word, k: F.xxhash64(word, *[F.get(words, k + n) for n in range(1, PART_WORDS)]))
+            both = lambda k: lambda run: F.struct(k.alias("word"), F.xxhash64(run).alias("h1"), F.xxhash64(F.lit("second"), run).alias("h2"))
+            run = lambda parts, k: F.array(*[F.get(parts, k + n) for n in range(0, LONG_WORDS, PART_WORDS)])
+            return F.when(F.size(found) > 0, _bound(parts, lambda parts: F.transform(found, lambda k: _bound(run(parts, k), both(k)))))
 
-        return F.transform(F.flatten(F.transform("near", starts)), hashed)
+        return _bound(_bound(F.array_except(_probe_places(words), F.col("shared")), starts), hashed)
 
-    return lines.select("doc_id", "line", F.explode(_bound(_words(F.col("text")), runs)).alias("r")).select("doc_id", "line", "r.*")
+    return lines.select("doc_id", "line", F.explode(_bound(_word_hashes(F.col("text")), runs)).alias("r")).select("doc_id", "line", "r.*")
 
 
 def _later(windows: DataFrame, *place: str) -> DataFrame:
