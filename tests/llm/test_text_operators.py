@@ -277,6 +277,24 @@ def test_later_passages_go(spark, odd, empty):
     assert line_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_texts_without_repeats_are_not_shuffled(spark):
+    text = F.when(F.col("id") % 100 == 7, "a\nb\nc").otherwise(F.concat_ws("\n", F.lit("a"), "id", F.lit("c")))
+    df = spark.range(0, 400, numPartitions=4).select(F.col("id").alias("doc_id"), text.alias("text"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = line_dedup.remove_repeated_passages(df).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r["doc_id"] for r in rows if r["n_removed"]} == {107, 207, 307} and len(rows) == 400
+    # what was together still is, but for a few texts whose ids share a hash with one that is cut
+    where = Counter((r["doc_id"] // 100, r["part"]) for r in rows if not r["n_removed"])
+    assert [n for _, n in where.most_common(4)] >= [95] * 4
+
+
 def test_later_runs_of_words_go_from_long_lines(spark):
     rng = random.Random(4)
     new = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]

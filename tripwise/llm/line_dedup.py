@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.llm.common import discard, staged
+from tripwise.llm.common import discard, parted, staged, with_found
 
 WINDOW_LINES = 3
 LONG_WORDS = 50
@@ -101,7 +101,7 @@ def _probe_places(words: Column) -> Column:
 
 def _probes(documents: DataFrame, covered: DataFrame) -> DataFrame:
     """doc_id, line, word and a hash of the next words for each place where a probe begins in the long lines that are not ``covered``."""
-    lines = documents.join(covered, "doc_id", "left").select("doc_id", "_covered", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = with_found(documents.select("doc_id", "text"), covered).select("doc_id", "_covered", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     lines = lines.where((F.octet_length("text") >= 2 * LONG_WORDS - 1) & ~F.coalesce(F.array_contains("_covered", F.col("line")), F.lit(False)))
 
     def probes(words: Column) -> Column:
@@ -121,7 +121,8 @@ def _runs(documents: DataFrame, covered: DataFrame) -> DataFrame:
     discard(probes)
 
     with_text = lambda lines: F.transform("asked", lambda x: F.struct(x["line"].alias("line"), x["words"].alias("shared"), F.get(lines, x["line"]).alias("text")))
-    lines = documents.select("doc_id", "text").join(asked, "doc_id").select("doc_id", F.explode(_bound(F.split("text", "\n"), with_text)).alias("x")).select("doc_id", "x.*")
+    some, _ = parted(documents.select("doc_id", "text"), asked)
+    lines = some.join(asked, "doc_id").select("doc_id", F.explode(_bound(F.split("text", "\n"), with_text)).alias("x")).select("doc_id", "x.*")
 
     def runs(words: Column) -> Column:
         def starts(single: Column) -> Column:
@@ -180,7 +181,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     cut = cut.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("line", "starts"))).alias("_cut"))
     cut = staged(cut, "cut-words")
     discard(runs)
-    joined = documents.join(covered.join(cut, "doc_id", "full"), "doc_id", "left").withColumn("_lines", F.split("text", "\n"))
+    joined = with_found(documents, covered.join(cut, "doc_id", "full"))
 
     def left(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce("_covered", F.array().cast("array<int>")))
@@ -188,10 +189,12 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         return F.array_compact(F.transform(kept, lambda k: shortened(F.get(lines, k), F.try_element_at("_cut", k))))
 
     touched = F.col("_covered").isNotNull() | F.col("_cut").isNotNull()
-    joined = joined.withColumn("_left", F.when(touched, _bound(F.col("_lines"), left)))
+    joined = joined.withColumn("_left", F.when(touched, _bound(F.split("text", "\n"), left)))
+    # most texts stay whole, and to count their lines is faster than to split them
+    n_lines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1
     out = joined.withColumns({
         "text": F.when(F.col("_left").isNull(), F.col("text")).otherwise(F.array_join("_left", "\n")),
-        "n_lines": F.coalesce(F.when(F.col("text") != "", F.size("_lines")), F.lit(0)).cast("long"),
-        "n_removed": F.coalesce(F.when(F.col("_left").isNotNull(), F.size("_lines") - F.size("_left")), F.lit(0)).cast("long"),
+        "n_lines": F.coalesce(F.when(F.col("text") != "", n_lines), F.lit(0)).cast("long"),
+        "n_removed": F.coalesce(F.when(F.col("_left").isNotNull(), n_lines - F.size("_left")), F.lit(0)).cast("long"),
     })
     return out.select(*others, "n_lines", "n_removed")
