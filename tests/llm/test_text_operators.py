@@ -59,6 +59,15 @@ def test_added_tokens_get_their_own_ids(tmp_path):
     assert np.frombuffer(bpe.encode("<|endoftext|>"), "<u4").tolist() == [library.token_to_id("<|endoftext|>")]
 
 
+def test_words_of_letters_are_not_cut_again():
+    bpe, cut = byte_bpe.ByteBpe(vocabulary("byte_bpe_50k.json")), []
+    split = bpe.split
+    bpe.split = lambda text: cut.append(text) or split(text)
+    text = "one two élan 日本 two, x\ny two"
+    assert np.frombuffer(bpe.encode(text), "<u4").tolist() == library_ids(text)
+    assert cut == ["one", " two,", " x\ny"]
+
+
 def test_token_files_round_trip(odd, empty):
     files = token_files.write(odd, vocabulary("byte_bpe_50k.json"), 2)
     found = {r["doc_id"]: r for r in token_files.read(files, lambda ids: crc32(ids.astype("<u4").tobytes())).collect()}

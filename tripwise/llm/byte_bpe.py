@@ -10,6 +10,8 @@ end of a text, are left to the library, which gives the token's own id.
 from __future__ import annotations
 
 from array import array
+from codecs import charmap_decode
+from collections.abc import Callable
 
 import regex
 from tokenizers import Tokenizer
@@ -25,11 +27,27 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 REMEMBERED = 400_000
 
 
-def _byte_letters() -> dict[int, int]:
+def _byte_letters() -> str:
     """The printable character that stands for each byte in the vocabulary file."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in set(printable)]
-    return {b: b for b in printable} | {b: 256 + k for k, b in enumerate(rest)}
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    rest = [b for b in range(256) if b not in printable]
+    letters = {b: b for b in printable} | {b: 256 + k for k, b in enumerate(rest)}
+    return "".join(chr(letters[b]) for b in range(256))
+
+
+class _Uncut(Exception):
+    """The text has a space with other white space beside it."""
+
+
+class _Words(dict[str, bytes]):
+    """The ids of words behind a space, made when they are first asked for or taken from ``older`` ones."""
+
+    def __init__(self, make: Callable[[str], bytes], older: dict[str, bytes]):
+        self.make, self.older = make, older
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.older.get(word) or self.make(word)
+        return ids
 
 
 class ByteBpe:
@@ -41,44 +59,48 @@ class ByteBpe:
         self.added = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.letters = _byte_letters()
         self.split = regex.compile(PATTERN).findall
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.words = _Words(self._behind_space, {})
         self.pieces: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, path: str) -> ByteBpe:
         return once_per_worker(("byte_bpe", path), lambda: cls(path))
 
+    def _piece(self, piece: str) -> bytes:
+        letters, _ = charmap_decode(piece.encode(), "strict", self.letters)
+        return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+
+    def _behind_space(self, word: str) -> bytes:
+        if word.isalpha():  # the pattern takes it whole
+            return self._piece(" " + word)
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise _Uncut
+        return self._exact(" " + word)
+
     def _exact(self, text: str) -> bytes:
         out = []
         for piece in self.split(text):
+            if piece[0] == " " and (word := piece[1:]).isalpha():
+                out.append(self.words[word])
+                continue
             ids = self.pieces.get(piece)
             if ids is None:
-                letters = piece.encode().decode("latin-1").translate(self.letters)
-                ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
                 if len(self.pieces) >= REMEMBERED:
                     self.pieces = {}
-                self.pieces[piece] = ids
+                ids = self.pieces[piece] = self._piece(piece)
             out.append(ids)
         return b"".join(out)
 
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self.added):
             return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
+        if len(self.words) >= REMEMBERED:
+            self.words.older = {}
+            self.words = _Words(self._behind_space, self.words)
         first, *rest = text.split(" ")
-        words = self.words
+        if first[-1:].isspace():
+            return self._exact(text)
         try:
-            ids = [words[w] for w in rest]
-        except KeyError:
-            if len(words) >= REMEMBERED:
-                self.older, self.words = words, {}
-                words = self.words
-            ids = []
-            for w in rest:
-                known = words.get(w)
-                if known is None:
-                    if not w or w[0].isspace() or w[-1].isspace():
-                        return self._exact(text)
-                    known = words[w] = self.older.get(w) or self._exact(" " + w)
-                ids.append(known)
-        return self._exact(first) + b"".join(ids) if not first[-1:].isspace() else self._exact(text)
+            return self._exact(first) + b"".join(map(self.words.__getitem__, rest))
+        except _Uncut:
+            return self._exact(text)
